@@ -130,26 +130,30 @@ def advance_state(
 ) -> DataFrame:
     """Rank-one update of the state after each problem's pick.
 
-    ``pivot_info`` (one row per problem that picked) carries the pivot id, its
-    ``u`` and ``g / sqrt(w)`` and ``sqrt(w)``. Problems that did not pick leave
-    the state. The picked features leave it too.
+    ``pivot_info`` (one row per problem that picked, broadcast) carries the
+    pivot id, its ``u``, ``g / sqrt(w)`` and ``sqrt(w)``. The picked features
+    leave the state. Problems that did not pick keep their rows unchanged, so
+    the final state of every problem stays available.
     """
     dot_u = F.aggregate(
         F.zip_with("u", "_up", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x
     )
     joined = (
-        state.join(F.broadcast(pivot_info), list(keys))
-        .where(F.col("feature_id") != F.col("pivot_id"))
+        state.join(F.broadcast(pivot_info), list(keys), "left")
+        .where(F.col("pivot_id").isNull() | (F.col("feature_id") != F.col("pivot_id")))
         .join(gram, [*keys, "feature_id"], "left")
         .withColumn("_ut", (F.coalesce("gram", F.lit(0.0)) - dot_u) / F.col("_sw"))
     )
+    moved = F.col("pivot_id").isNotNull()
     return joined.select(
         *keys,
         "feature_id",
-        F.zip_with("g", "_gp", lambda a, b: a - F.col("_ut") * b).alias("g"),
-        (F.col("w") - F.col("_ut") * F.col("_ut")).alias("w"),
+        F.when(moved, F.zip_with("g", "_gp", lambda a, b: a - F.col("_ut") * b))
+        .otherwise(F.col("g"))
+        .alias("g"),
+        F.when(moved, F.col("w") - F.col("_ut") * F.col("_ut")).otherwise(F.col("w")).alias("w"),
         "v",
-        F.concat("u", F.array("_ut")).alias("u"),
+        F.when(moved, F.concat("u", F.array("_ut"))).otherwise(F.col("u")).alias("u"),
     )
 
 
@@ -173,6 +177,16 @@ def _pivot_frames(spark: SparkSession, winners, keys, key_schema):
     return spark.createDataFrame(data, pivot_schema)
 
 
+def pivot_step(rows, state, winners, keys):
+    """Apply one pick per problem (``winners`` rows with keys, feature_id, w, g, u)
+    and return the stored new state."""
+    spark = rows.sparkSession
+    key_schema = [rows.schema[kname] for kname in keys]
+    pivot_info = _pivot_frames(spark, winners, keys, key_schema)
+    gram = gram_column(rows, pivot_info.select(*keys, "pivot_id"), keys)
+    return cut_lineage(advance_state(state, gram, pivot_info, keys))
+
+
 def run_selection(
     rows: DataFrame,
     state: DataFrame,
@@ -180,14 +194,15 @@ def run_selection(
     keys: Sequence[str],
     start_step: int = 1,
     on_step=None,
+    update_after_last: bool = False,
 ):
-    """Drive the loop from ``start_step`` to ``k``; returns the list of pick tuples.
+    """Drive the loop from ``start_step`` to ``k``.
 
-    ``on_step(step, state, picks_of_step)`` is called after each step's state is
-    stored, for resumable runs.
+    Returns ``(picks, state)``: the pick tuples and the last stored state.
+    ``on_step(step, state, picks_of_step)`` is called after each step is stored,
+    for resumable runs. With ``update_after_last`` the state is also advanced
+    past the final pick (needed to report what the final set reproduces).
     """
-    spark = rows.sparkSession
-    key_schema = [rows.schema[kname] for kname in keys]
     picks = []
     for step in range(start_step, k + 1):
         winners = best_per_problem(eligible_scores(state, keys), keys).collect()
@@ -198,16 +213,28 @@ def run_selection(
             for r in winners
         ]
         picks.extend(step_picks)
-        if step == k:
+        if step < k or update_after_last:
+            state = pivot_step(rows, state, winners, keys)
             if on_step is not None:
-                on_step(step, None, step_picks)
-            break
-        pivot_info = _pivot_frames(spark, winners, keys, key_schema)
-        gram = gram_column(rows, pivot_info.select(*keys, "pivot_id"), keys)
-        state = cut_lineage(advance_state(state, gram, pivot_info, keys))
-        if on_step is not None:
-            on_step(step, state, step_picks)
-    return picks
+                on_step(step, state, step_picks)
+        elif on_step is not None:
+            on_step(step, None, step_picks)
+    return picks, state
+
+
+def condition_on(rows, state, feature_ids, keys):
+    """Advance the state through a given sequence of features, in every problem
+    where the feature is still eligible (one that adds nothing is skipped)."""
+    for fid in feature_ids:
+        winners = (
+            eligible_scores(state, keys)
+            .where(F.col("feature_id") == F.lit(int(fid)))
+            .select(*keys, "feature_id", "score", "w", "g", "u")
+            .collect()
+        )
+        if winners:
+            state = pivot_step(rows, state, winners, keys)
+    return state
 
 
 def forward_select(
@@ -228,7 +255,7 @@ def forward_select(
     rows = rows.select(*keys, "label", "features").persist()
     try:
         state = cut_lineage(initial_state(rows, keys, encoding))
-        picks = run_selection(rows, state, k, keys)
+        picks, _ = run_selection(rows, state, k, keys)
     finally:
         rows.unpersist()
     return rows.sparkSession.createDataFrame(picks, _picks_schema(rows, keys))
