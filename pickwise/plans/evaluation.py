@@ -167,23 +167,36 @@ def _binary_rows(spark, tables_dir, drop_zeros=True):
     return rows
 
 
-def _weights_table(models: linear.ModelSet, weights: dict, train: DataFrame, keys) -> DataFrame:
-    """``(keys, weights array<struct<feature_id, weight>>)`` over the features
-    with a non-zero cell in a training row, zeros included."""
-    wdf = F.broadcast(models.weights_frame(weights))
-    feats = train.select(*keys, F.explode(F.transform("features", lambda c: c["feature_id"])).alias("feature_id")).distinct()
-    return (
-        feats.join(wdf, list(keys))
-        .select(
-            *keys,
-            F.struct(
-                "feature_id",
-                F.coalesce(F.try_element_at("_w", F.col("feature_id")), F.lit(0.0)).alias("weight"),
-            ).alias("_fw"),
-        )
-        .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list("_fw")).alias("weights"))
+def _weights_table(models: linear.ModelSet, weights: dict, extra: dict, extra_schema: str) -> DataFrame:
+    """``(dataset_id, <extra>, weights array<struct<feature_id, weight>>)`` over
+    the features with a non-zero cell in a model's training rows, zeros included.
+
+    The table is built from the driver-side parameters (one entry per training
+    feature, bounded by the declared width) through Arrow.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    feats = models.training_features()
+    keys = [k for k in models.order if k in weights]
+    offsets, fids, ws = [0], [], []
+    for k in keys:
+        f = feats.get(k, np.zeros(0, dtype=np.int64))
+        w = np.asarray(weights[k])
+        fids.append(f.astype(np.int32))
+        ws.append(w[f - 1] if len(f) else np.zeros(0))
+        offsets.append(offsets[-1] + len(f))
+    cells = pa.StructArray.from_arrays(
+        [pa.array(np.concatenate(fids) if fids else np.zeros(0, np.int32), pa.int32()),
+         pa.array(np.concatenate(ws) if ws else np.zeros(0), pa.float64())],
+        names=["feature_id", "weight"],
     )
+    columns = {"dataset_id": pa.array([k[0] for k in keys], pa.int32())}
+    for name, typ in [c.strip().split(" ") for c in extra_schema.split(",")]:
+        arrow_type = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}[typ]
+        columns[name] = pa.array([extra[k][name] for k in keys], arrow_type)
+    columns["weights"] = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), cells)
+    return models.spark.createDataFrame(pa.table(columns))
 
 
 def _svm_gd(rows: DataFrame, keys=KEYS):
@@ -199,12 +212,10 @@ def fit_linear_svm_gd(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = sampling.bernoulli_sample(rows)
     models = linear.ModelSet(train, KEYS, n_classes=2)
     fitted = linear.svm_gradient_descent(models)
-    info = spark.createDataFrame(
-        [(k[0], models.n[k], it) for k, (_, it) in fitted.items()],
-        "dataset_id int, n_train bigint, iterations int",
+    extra = {k: {"n_train": models.n[k], "iterations": it} for k, (_, it) in fitted.items()}
+    return _weights_table(
+        models, {k: w for k, (w, _) in fitted.items()}, extra, "n_train bigint, iterations int"
     )
-    table = _weights_table(models, {k: w for k, (w, _) in fitted.items()}, models.rows, KEYS)
-    return info.join(table, "dataset_id").select("dataset_id", "n_train", "iterations", "weights")
 
 
 def fit_linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,17 +224,15 @@ def fit_linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = sampling.bernoulli_sample(rows)
     models = linear.ModelSet(train, KEYS, n_classes=2)
     fitted = linear.fit_linear_svm(models)
-    info = spark.createDataFrame(
-        [(k[0], models.n[k], float(obj)) for k, (_, obj) in fitted.items()],
-        "dataset_id int, n_train bigint, objective double",
+    extra = {k: {"n_train": models.n[k], "objective": float(obj)} for k, (_, obj) in fitted.items()}
+    return _weights_table(
+        models, {k: w for k, (w, _) in fitted.items()}, extra, "n_train bigint, objective double"
     )
-    table = _weights_table(models, {k: w for k, (w, _) in fitted.items()}, models.rows, KEYS)
-    return info.join(table, "dataset_id").select("dataset_id", "n_train", "objective", "weights")
 
 
 def _margins(rows: DataFrame, keys=KEYS):
     models, fitted, train, test = _svm_gd(rows, keys)
-    scored = linear.predict_linear(test, models, {k: w for k, (w, _) in fitted.items()}, keys)
+    scored = models.predict(test, {k: w for k, (w, _) in fitted.items()})
     return models, scored
 
 
@@ -273,7 +282,7 @@ def _logistic_holdout(rows: DataFrame, keys, split_key: F.Column):
     train, test = rows.where("_train"), rows.where(~F.col("_train"))
     models = linear.ModelSet(train, keys)
     weights = linear.fit_logistic(models)
-    predicted = linear.predict_linear(test, models, weights, keys)
+    predicted = models.predict(test, weights)
     return models, train, test, predicted
 
 
@@ -306,41 +315,35 @@ def evaluate_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression (no intercept, no regularisation) on each data set's
-    training rows: the fitted weights of the features seen in training."""
+    hashed 70% training rows.
+
+    One row per data set: ``n_train``, ``n_classes``, the mean training log
+    loss and, per weight vector, the weights of the features seen in training
+    (``vector`` 0 for two-class models, else the class index).
+    """
+    import numpy as np
+
     rows = with_class_index(stored_labelled(spark, tables_dir), datasets(spark, tables_dir))
     rows = rows.withColumn("features", drop_zero_cells("features"))
     train = rows.where(keep_by_hash(sampling.SEED, F.col("row_id"), sampling.TRAIN_FRACTION))
     models = linear.ModelSet(train, KEYS)
     weights = linear.fit_logistic(models)
-    data = []
-    for k, w in weights.items():
-        c = models.classes[k]
-        data.append(k + (models.n[k], c, [float(x) for x in w], models.dim[k]))
-    wdf = spark.createDataFrame(
-        data, "dataset_id int, n_train bigint, n_classes int, _w array<double>, _d int"
-    )
-    feats = models.rows.select(
-        "dataset_id", F.explode(F.transform("features", lambda c: c["feature_id"])).alias("feature_id")
-    ).distinct()
-    n_vec = F.when(F.col("n_classes") == 2, F.lit(1)).otherwise(F.col("n_classes"))
-    entries = feats.join(F.broadcast(wdf), "dataset_id").select(
-        "dataset_id",
-        "n_train",
-        "n_classes",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), n_vec - 1),
-                lambda c: F.struct(
-                    F.when(F.col("n_classes") == 2, F.lit(1)).otherwise(c).cast("int").alias("class_index"),
-                    F.col("feature_id").alias("feature_id"),
-                    F.element_at("_w", c * F.col("_d") + F.col("feature_id")).alias("weight"),
-                ),
-            )
-        ).alias("_e"),
-    )
-    return entries.groupBy("dataset_id", "n_train", "n_classes").agg(
-        F.array_sort(F.collect_list("_e")).alias("weights")
-    )
+    sums = models.aggregate(weights, "logistic")
+    losses = {k: linear.slot_sum(*sums.get(k, linear._EMPTY), 0) / models.n[k] for k in weights}
+    tables = []
+    for vec in range(max(models.vectors(k) for k in weights)):
+        part = {k: w[vec * models.dim[k] : (vec + 1) * models.dim[k]] for k, w in weights.items() if models.vectors(k) > vec}
+        extra = {
+            k: {"n_train": models.n[k], "n_classes": models.classes[k], "train_loss": losses[k], "vector": vec}
+            for k in part
+        }
+        tables.append(
+            _weights_table(models, part, extra, "n_train bigint, n_classes int, train_loss double, vector int")
+        )
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out.select("dataset_id", "vector", "n_train", "n_classes", "train_loss", "weights")
 
 
 def accuracy_by_selection_size(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
