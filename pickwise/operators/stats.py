@@ -60,6 +60,14 @@ def response_table(
     label text. Under ``"centered"`` a row of class c gets ``on_c`` at c's
     position and ``off_b`` at every other class b's position, so every response
     column sums to zero. Under ``"own_class"`` it gets ``[on_c, off_c]``.
+    """
+    return responses_from_sizes(class_sizes(rows, keys), keys, encoding)
+
+
+def responses_from_sizes(
+    sizes: DataFrame, keys: Sequence[str] = ("dataset_id",), encoding: str = "centered"
+) -> DataFrame:
+    """:func:`response_table` from a class-size table ``(keys, label, n_class)``.
 
     The window functions run on the class table (one row per class), never on
     the instances.
@@ -68,8 +76,7 @@ def response_table(
         raise ValueError(f"encoding must be one of {ENCODINGS}, got {encoding!r}")
     by_problem = Window.partitionBy(*keys)
     t = (
-        class_sizes(rows, keys)
-        .withColumn("n_rows", F.sum("n_class").over(by_problem))
+        sizes.withColumn("n_rows", F.sum("n_class").over(by_problem))
         .withColumn("n_classes", F.count(F.lit(1)).over(by_problem).cast("int"))
         .withColumn(
             "class_index",

@@ -468,3 +468,86 @@ def approx_first_scores(spark: SparkSession, tables_dir: str, fraction: float =
         .join(n_sampled, "dataset_id")
         .select("dataset_id", "feature_id", "score", "n_sampled")
     )
+
+
+# -- reference SQL (DuckDB, over views named after the tables) -----------------------------
+
+# Current labelled instances (trimmed label, cells as stored) and the seeded
+# 70% hash split, shared by the sampling queries below.
+CURRENT_SPLIT_SQL = """
+WITH cur AS (
+    SELECT * FROM instances
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) = 1
+), lab AS (
+    SELECT row_id, dataset_id, trim(label) AS label, features,
+           list_filter(features, lambda c: c.value <> 0) AS content,
+           ('0x' || substr(md5('11:' || row_id::VARCHAR), 1, 8))::UBIGINT < 0.7 * 4294967296 AS is_train
+    FROM cur
+    WHERE label IS NOT NULL AND trim(label) <> ''
+), test AS (
+    SELECT l.* FROM lab l
+    WHERE NOT EXISTS (
+        SELECT 1 FROM lab r
+        WHERE r.is_train AND r.dataset_id = l.dataset_id AND r.label = l.label AND r.content = l.content
+    )
+)
+"""
+
+RANDOM_SPLIT_SQL = CURRENT_SPLIT_SQL + """
+SELECT dataset_id, row_id, CASE WHEN is_train THEN 'train' ELSE 'test' END AS split FROM lab
+"""
+
+SVM_TEST_SHARE_SQL = CURRENT_SPLIT_SQL + """
+, n AS (SELECT dataset_id, count(*)::BIGINT AS n_rows,
+               count(DISTINCT (label, content))::BIGINT AS n_distinct,
+               sum(CASE WHEN is_train THEN 1 ELSE 0 END)::BIGINT AS n_train
+        FROM lab GROUP BY dataset_id),
+  t AS (SELECT dataset_id, count(*)::BIGINT AS n_test FROM test GROUP BY dataset_id)
+SELECT n.dataset_id, n.n_rows, n.n_distinct, n.n_train, coalesce(t.n_test, 0)::BIGINT AS n_test,
+       coalesce(t.n_test, 0) / n.n_rows AS test_share
+FROM n LEFT JOIN t USING (dataset_id)
+"""
+
+ACCURACY_SQL = """
+SELECT run_id, min(dataset_id) AS dataset_id, count(*)::BIGINT AS n,
+       sum(CASE WHEN prediction = label THEN 1 ELSE 0 END)::BIGINT AS n_correct,
+       sum(CASE WHEN prediction = label THEN 1 ELSE 0 END) / count(*) AS accuracy
+FROM (SELECT DISTINCT ON (run_id, row_id) * FROM scored_rows)
+GROUP BY run_id
+"""
+
+# Running positive and negative counts per distinct score of each binary run.
+CURVE_POINTS_SQL = """
+WITH s AS (
+    SELECT DISTINCT ON (run_id, row_id) * FROM scored_rows
+), b AS (
+    SELECT * FROM s
+    WHERE score IS NOT NULL
+      AND dataset_id IN (SELECT dataset_id FROM datasets WHERE positive_label IS NOT NULL)
+), g AS (
+    SELECT run_id, min(dataset_id) AS dataset_id, score,
+           sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS pos,
+           sum(CASE WHEN label = 1 THEN 0 ELSE 1 END) AS neg
+    FROM b GROUP BY run_id, score
+), c AS (
+    SELECT *, sum(pos) OVER (PARTITION BY run_id ORDER BY score DESC) AS tp,
+              sum(neg) OVER (PARTITION BY run_id ORDER BY score DESC) AS fp
+    FROM g
+), r AS (
+    SELECT run_id, min(dataset_id) AS dataset_id, sum(pos + neg)::BIGINT AS n,
+           sum(pos) AS p, sum(neg) AS q,
+           sum(neg * (tp - pos + pos / 2.0)) AS roc,
+           sum(pos * (tp / (tp + fp)
+                      + CASE WHEN tp - pos + fp - neg = 0 THEN tp / (tp + fp)
+                             ELSE (tp - pos) / (tp - pos + fp - neg) END) / 2.0) AS pr
+    FROM c GROUP BY run_id
+)
+"""
+
+AREA_UNDER_ROC_SQL = CURVE_POINTS_SQL + """
+SELECT run_id, dataset_id, n, CASE WHEN p > 0 AND q > 0 THEN roc / (p * q) END AS auroc FROM r
+"""
+
+AREA_UNDER_PR_SQL = CURVE_POINTS_SQL + """
+SELECT run_id, dataset_id, n, CASE WHEN p > 0 THEN pr / p END AS aupr FROM r
+"""

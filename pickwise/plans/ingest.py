@@ -220,3 +220,24 @@ def to_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = current(spark, tables_dir, ("dataset_id", "features"))
     meta = datasets(spark, tables_dir).where(F.col("kind") == "dense_real")
     return densify(rows, meta)
+
+
+# -- reference SQL (DuckDB, over views named after the tables) -----------------------------
+
+CHECK_LABEL_ALIGNMENT_SQL = """
+WITH i AS (SELECT file_stem, any_value(dataset_id) AS d, count(*) AS n FROM index_lines GROUP BY file_stem),
+     l AS (SELECT file_stem, any_value(dataset_id) AS d, count(*) AS n FROM label_lines GROUP BY file_stem)
+SELECT coalesce(i.d, l.d) AS dataset_id, coalesce(i.file_stem, l.file_stem) AS file_stem,
+       coalesce(i.n, 0)::BIGINT AS n_index_lines, coalesce(l.n, 0)::BIGINT AS n_label_lines
+FROM i FULL OUTER JOIN l ON i.file_stem = l.file_stem
+WHERE coalesce(i.n, 0) <> coalesce(l.n, 0)
+"""
+
+ATTACH_LABELS_SQL = """
+WITH i AS (SELECT file_stem, count(*) AS n FROM index_lines GROUP BY file_stem),
+     l AS (SELECT file_stem, count(*) AS n FROM label_lines GROUP BY file_stem),
+     ok AS (SELECT i.file_stem FROM i JOIN l ON i.file_stem = l.file_stem WHERE i.n = l.n)
+SELECT x.dataset_id, x.file_stem, x.line_no, x.line, trim(y.line) AS label
+FROM index_lines x JOIN label_lines y ON x.file_stem = y.file_stem AND x.line_no = y.line_no
+WHERE x.file_stem IN (SELECT file_stem FROM ok)
+"""

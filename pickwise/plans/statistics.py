@@ -249,3 +249,115 @@ def project_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return project(labelled(spark, tables_dir), PROJECTION_IDS).select(
         "dataset_id", "row_id", "label", "features"
     )
+
+
+# -- reference SQL (DuckDB, over views named after the tables) -----------------------------
+
+# Current labelled instances: latest version per row id, trimmed label, zero
+# cells dropped. Shared opening of the statistics queries below.
+CURRENT_LABELLED_SQL = """
+WITH cur AS (
+    SELECT * FROM instances
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY loaded_at DESC) = 1
+), lab AS (
+    SELECT row_id, dataset_id, trim(label) AS label,
+           list_filter(features, lambda c: c.value <> 0) AS features
+    FROM cur
+    WHERE label IS NOT NULL AND trim(label) <> ''
+), cells AS (
+    SELECT dataset_id, label, c.feature_id AS feature_id, c.value AS value
+    FROM (SELECT dataset_id, label, unnest(features) AS c FROM lab)
+), sizes AS (
+    SELECT dataset_id, label, count(*)::BIGINT AS n_class,
+           (sum(count(*)) OVER (PARTITION BY dataset_id))::BIGINT AS n_rows,
+           count(*) OVER (PARTITION BY dataset_id) AS n_classes
+    FROM lab GROUP BY dataset_id, label
+), sums AS (
+    SELECT dataset_id, label, feature_id, sum(value) AS m, count(*)::BIGINT AS n_nz, sum(value * value) AS sq
+    FROM cells GROUP BY dataset_id, label, feature_id
+), totals AS (
+    SELECT dataset_id, feature_id, sum(m) AS t, sum(sq) AS v FROM sums GROUP BY dataset_id, feature_id
+), products AS (
+    SELECT s.dataset_id, s.label, f.feature_id,
+           (coalesce(x.m, 0) - s.n_class * f.t / s.n_rows) / sqrt(s.n_class) AS product
+    FROM sizes s JOIN totals f ON s.dataset_id = f.dataset_id
+    LEFT JOIN sums x ON x.dataset_id = s.dataset_id AND x.label = s.label AND x.feature_id = f.feature_id
+), scores AS (
+    SELECT p.dataset_id, p.feature_id, sum(p.product * p.product) / any_value(f.v) AS score
+    FROM products p JOIN totals f USING (dataset_id, feature_id)
+    WHERE f.v > 0
+    GROUP BY p.dataset_id, p.feature_id
+)
+"""
+
+CLASS_COUNTS_SQL = CURRENT_LABELLED_SQL + """
+SELECT dataset_id, label, n_class FROM sizes
+"""
+
+RESPONSE_VALUES_SQL = CURRENT_LABELLED_SQL + """
+SELECT dataset_id, label, n_class, n_rows,
+       1 / sqrt(n_class) - sqrt(n_class) / n_rows AS on_value,
+       -sqrt(n_class) / n_rows AS off_value
+FROM sizes
+"""
+
+FEATURE_CLASS_SUMS_SQL = CURRENT_LABELLED_SQL + """
+SELECT dataset_id, label, feature_id, m AS value_sum, n_nz AS n_rows FROM sums
+"""
+
+FEATURE_SUM_SQUARES_SQL = CURRENT_LABELLED_SQL + """
+SELECT dataset_id, feature_id, sum(value * value) AS sum_sq, count(*)::BIGINT AS n_nonzero
+FROM cells GROUP BY dataset_id, feature_id
+"""
+
+FEATURE_RESPONSE_PRODUCTS_SQL = CURRENT_LABELLED_SQL + """
+SELECT dataset_id, label, feature_id, product FROM products
+"""
+
+SCORE_FEATURES_SQL = CURRENT_LABELLED_SQL + """
+SELECT dataset_id, feature_id, score FROM scores
+"""
+
+BEST_FEATURE_SQL = CURRENT_LABELLED_SQL + """
+SELECT dataset_id, feature_id, score FROM scores
+WHERE dataset_id IN (SELECT dataset_id FROM sizes WHERE n_classes >= 2)
+QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY round(score, 12) DESC, feature_id) = 1
+"""
+
+TOP_UNIVARIATE_FEATURES_SQL = CURRENT_LABELLED_SQL + """
+, ranked AS (
+    SELECT dataset_id, feature_id, score,
+           row_number() OVER (PARTITION BY dataset_id ORDER BY round(score, 12) DESC, feature_id)::INTEGER AS rank
+    FROM scores
+    WHERE dataset_id IN (SELECT dataset_id FROM sizes WHERE n_classes >= 2)
+)
+SELECT r.dataset_id, r.rank, r.feature_id, r.score, c.feature_name
+FROM ranked r
+LEFT JOIN (SELECT DISTINCT dataset_id, feature_id, feature_name FROM feature_catalog) c
+  ON c.dataset_id = r.dataset_id AND c.feature_id = r.feature_id
+WHERE r.rank <= 20
+"""
+
+NEVER_OCCURRING_FEATURES_SQL = CURRENT_LABELLED_SQL + """
+, declared AS (
+    SELECT d.dataset_id, unnest(generate_series(1, d.width))::INTEGER AS feature_id
+    FROM datasets d WHERE d.dataset_id IN (SELECT dataset_id FROM lab)
+)
+SELECT dataset_id, feature_id FROM declared
+WHERE (dataset_id, feature_id) NOT IN (SELECT DISTINCT dataset_id, feature_id FROM cells)
+"""
+
+DATASET_SUMMARY_SQL = CURRENT_LABELLED_SQL + """
+, per_ds AS (
+    SELECT dataset_id,
+           sum(CASE WHEN label IS NOT NULL AND trim(label) <> ''
+                    THEN len(list_filter(features, lambda c: c.value <> 0)) ELSE 0 END)::BIGINT AS n_cells,
+           sum(CASE WHEN label IS NOT NULL AND trim(label) <> '' THEN 0 ELSE 1 END)::BIGINT AS n_unlabelled
+    FROM cur GROUP BY dataset_id
+)
+SELECT s.dataset_id, s.label, s.n_class,
+       1 / sqrt(s.n_class) - sqrt(s.n_class) / s.n_rows AS on_value,
+       -sqrt(s.n_class) / s.n_rows AS off_value,
+       s.n_rows, d.width AS n_features, p.n_cells, p.n_unlabelled
+FROM sizes s JOIN per_ds p USING (dataset_id) LEFT JOIN datasets d USING (dataset_id)
+"""
