@@ -302,14 +302,14 @@ def forward_select_resumable(
         last = steps[-1] if steps else 0
         if last == 0:
             state = cut_lineage(initial_state(rows, keys, encoding))
-            run_selection(rows, state, k, keys, 1, on_step)
+            run_selection(rows, state, k, keys, 1, on_step, update_after_last=True)
         elif last < k:
             try:
                 state = spark.read.parquet(f"{state_path}/step={last:05d}")
             except AnalysisException:
                 state = None
             if state is not None:
-                run_selection(rows, state, k, keys, last + 1, on_step)
+                run_selection(rows, state, k, keys, last + 1, on_step, update_after_last=True)
     finally:
         rows.unpersist()
     out = spark.read.schema(schema).parquet(picks_path)
