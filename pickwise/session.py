@@ -54,11 +54,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/pickwise-scratch/{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and return the short-lineage copy.
+def cut_lineage(df: DataFrame, purpose: str = "step") -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and return the
+    short-lineage copy read back from it.
 
-    Iterative jobs call this once per step so that a lost executor recomputes
-    from the stored step, not from the start of the loop.
+    Iterative jobs call this once per step: one job computes and stores the
+    step, and a lost executor recomputes from the stored step, not from the
+    start of the loop.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -132,3 +132,19 @@ def F_lit_file():
     from pyspark.sql import functions as F
 
     return F.lit("w.libsvm").alias("file_name")
+
+
+def test_line_numbers_across_splits(spark, tmp_path):
+    # A text file cut into many splits: every line, blank ones included, keeps its number.
+    path = tmp_path / "lines.txt"
+    lines = [("" if i % 97 == 0 else f"{i % 2} {i % 50 + 1}:1") for i in range(1, 20001)]
+    path.write_text("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        got = libsvm.read_text_lines(spark, str(path))
+        assert got.rdd.getNumPartitions() >= 1
+        rows = {r["line_no"]: r["line"] for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert rows == {i + 1: line for i, line in enumerate(lines)}
