@@ -19,7 +19,7 @@ from pickwise.operators import stats
 from pickwise.operators.instances import clean_label, latest_versions
 from pickwise.operators.projection import project_cells, project_per_problem
 from pickwise.plans.common import datasets, instances
-from pickwise.session import load_table, output_dir
+from pickwise.session import load_lines, load_table, output_dir
 from pickwise.sources import dense
 
 KEYS = ("dataset_id",)
@@ -370,7 +370,7 @@ def convert_select_evaluate(spark: SparkSession, tables_dir: str, k: int = 5) ->
     """Dense records converted to binary sparse rows, k features selected, then
     hold-out logistic accuracy on the reduced rows; every stage written."""
     target = output_dir(spark, "convert_select_evaluate")
-    records = dense.valid_records(load_table(spark, tables_dir, "dense_lines"), datasets(spark, tables_dir))
+    records = dense.valid_records(load_lines(spark, tables_dir, "dense_lines"), datasets(spark, tables_dir))
     dense.convert_binary(records).write.mode("overwrite").parquet(f"{target}/converted")
     rows = spark.read.parquet(f"{target}/converted")
     picks = sel.forward_select(rows.select("dataset_id", "label", "features"), k=k)

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.plans.common import current, datasets
-from pickwise.session import load_table, output_dir
+from pickwise.session import load_lines, load_table, output_dir
 from pickwise.sources import dense, index_lists, libsvm
 
 
 def _lines(spark, tables_dir, name):
-    return load_table(spark, tables_dir, name)
+    return load_lines(spark, tables_dir, name)
 
 
 # -- sparse text ---------------------------------------------------------------

@@ -65,3 +65,22 @@ def cut_lineage(df: DataFrame, purpose: str = "step") -> DataFrame:
     path = scratch_dir(df.sparkSession, purpose)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A scan of few large row groups yields few partitions (one per row group);
+    only then are the rows dealt round-robin over the cluster's default
+    parallelism. Large inputs, already split into many partitions, pass
+    through untouched, so no shuffle is added where it is not needed.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def load_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A raw line table, spread for parsing (see :func:`spread`)."""
+    return spread(load_table(spark, tables_dir, name))

@@ -49,16 +49,21 @@ def parse_records(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     parameters for later steps.
     """
     df = with_metadata(lines, datasets).withColumn("_fields", F.split("line", ",", -1))
-    value_fields = F.slice("_fields", 1, F.greatest(F.size("_fields") - 1, F.lit(0)))
-    trimmed = F.transform(value_fields, _trim)
-    parsed = F.transform(
-        trimmed,
-        lambda t: F.when(t == F.col("missing_token"), F.lit(None).cast("double")).otherwise(
-            F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    df = df.withColumn(
+        "_trimmed",
+        F.transform(F.slice("_fields", 1, F.greatest(F.size("_fields") - 1, F.lit(0))), _trim),
+    )
+    df = df.withColumn(
+        "values",
+        F.transform(
+            "_trimmed",
+            lambda t: F.when(t == F.col("missing_token"), F.lit(None).cast("double")).otherwise(
+                F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+            ),
         ),
     )
     bad = F.exists(
-        F.arrays_zip(trimmed.alias("t"), parsed.alias("v")),
+        F.arrays_zip(F.col("_trimmed").alias("t"), F.col("values").alias("v")),
         lambda z: (z["t"] != F.coalesce(F.col("missing_token"), F.lit("\u0000")))
         & (z["v"].isNull() | F.isnan(z["v"]) | (F.abs(z["v"]) == F.lit(float("inf")))),
     )
@@ -68,9 +73,8 @@ def parse_records(lines: DataFrame, datasets: DataFrame) -> DataFrame:
             "reason",
             F.when(~field_count_ok, F.lit("field_count")).when(bad, F.lit("bad_number")),
         )
-        .withColumn("values", parsed)
         .withColumn("label_word", strip_suffix(_trim(F.element_at("_fields", -1)), F.col("label_suffix")))
-        .drop("_fields")
+        .drop("_fields", "_trimmed")
     )
 
 
