@@ -65,11 +65,10 @@ def clean_label(label: str = "label"):
 
 def labelled_rows(current: DataFrame) -> DataFrame:
     """Current rows with a label: label trimmed, zero cells dropped."""
-    return (
-        current.withColumn("label", clean_label("label"))
-        .where(F.col("label").isNotNull())
-        .withColumn("features", drop_zero_cells("features"))
-    )
+    out = current.withColumn("label", clean_label("label")).where(F.col("label").isNotNull())
+    if "features" in current.columns:
+        out = out.withColumn("features", drop_zero_cells("features"))
+    return out
 
 
 def current_labelled(
@@ -77,7 +76,6 @@ def current_labelled(
 ) -> DataFrame:
     """Shortcut: latest version per row id, then :func:`labelled_rows`."""
     cols = list(columns)
-    for needed in ("label", "features"):
-        if needed not in cols:
-            cols.append(needed)
+    if "label" not in cols:
+        cols.append("label")
     return labelled_rows(latest_versions(instances, cols))

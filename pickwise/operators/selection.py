@@ -25,8 +25,11 @@ rows that contain p with map-side aggregation by feature, and one join of the
 state with that column. The state is a DataFrame keyed by
 ``(problem keys, feature_id)`` with one row per feature that occurs; only the
 winning row of each problem (a few numbers) reaches the driver. The state is
-written to the checkpoint folder after every step, which bounds the lineage and
-lets :func:`forward_select_resumable` restart after the last stored pick.
+cached between steps (keeping its partitioning, so only the new Gram column
+shuffles) and written as Parquet to the checkpoint folder every
+:data:`STORE_EVERY` steps, which bounds recomputation after a lost executor;
+:func:`forward_select_resumable` stores it after every pick and restarts after
+the last stored one.
 
 All problems (data sets, or data set and period) advance together in the same
 jobs, so the job count is ``O(k)``, not ``O(k x problems)``.
@@ -47,6 +50,10 @@ from pickwise.session import cut_lineage
 
 ELIGIBILITY = 1e-9
 TIE_DECIMALS = 12
+# Steps between stored (Parquet) states; in between the state stays cached and
+# keeps its hash partitioning by (keys, feature_id), so the next step's join
+# with the new Gram column shuffles only that column.
+STORE_EVERY = 4
 
 
 def _picks_schema(rows: DataFrame, keys: Sequence[str]) -> T.StructType:
@@ -177,14 +184,15 @@ def _pivot_frames(spark: SparkSession, winners, keys, key_schema):
     return spark.createDataFrame(data, pivot_schema)
 
 
-def pivot_step(rows, state, winners, keys):
+def pivot_step(rows, state, winners, keys, store: bool = True):
     """Apply one pick per problem (``winners`` rows with keys, feature_id, w, g, u)
-    and return the stored new state."""
+    and return the new state: stored as Parquet when ``store``, else cached."""
     spark = rows.sparkSession
     key_schema = [rows.schema[kname] for kname in keys]
     pivot_info = _pivot_frames(spark, winners, keys, key_schema)
     gram = gram_column(rows, pivot_info.select(*keys, "pivot_id"), keys)
-    return cut_lineage(advance_state(state, gram, pivot_info, keys))
+    new = advance_state(state, gram, pivot_info, keys)
+    return cut_lineage(new) if store else new.persist()
 
 
 def run_selection(
@@ -204,8 +212,12 @@ def run_selection(
     past the final pick (needed to report what the final set reproduces).
     """
     picks = []
+    previous = None
     for step in range(start_step, k + 1):
         winners = best_per_problem(eligible_scores(state, keys), keys).collect()
+        if previous is not None:
+            previous.unpersist()
+            previous = None
         if not winners:
             break
         step_picks = [
@@ -214,7 +226,10 @@ def run_selection(
         ]
         picks.extend(step_picks)
         if step < k or update_after_last:
-            state = pivot_step(rows, state, winners, keys)
+            store = on_step is not None or step % STORE_EVERY == 0
+            if state.is_cached:
+                previous = state
+            state = pivot_step(rows, state, winners, keys, store)
             if on_step is not None:
                 on_step(step, state, step_picks)
         elif on_step is not None:
@@ -233,7 +248,7 @@ def condition_on(rows, state, feature_ids, keys):
             .collect()
         )
         if winners:
-            state = pivot_step(rows, state, winners, keys)
+            state = pivot_step(rows, state, winners, keys, store=True)
     return state
 
 
