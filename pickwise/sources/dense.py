@@ -150,3 +150,27 @@ def column_maxima(records: DataFrame) -> DataFrame:
         F.max("v").alias("max_value"),
         F.sum(F.when(F.col("v").isNull(), 1).otherwise(0)).cast("bigint").alias("n_missing"),
     )
+
+
+def read_files(
+    spark,
+    path: str,
+    width: int,
+    missing: str = "?",
+    label_suffix: str | None = ".",
+    positive_label: str | None = None,
+    thresholds: list[float] | None = None,
+    dataset_id: int = 1,
+):
+    """Read headerless comma-separated files: records with ``values`` (null =
+    missing), ``label_word`` and ``reason`` (null when valid), keeping the
+    parameters for :func:`convert_binary` and :func:`convert_plain`."""
+    from pickwise.sources.libsvm import read_text_lines
+
+    lines = read_text_lines(spark, path).withColumn("dataset_id", F.lit(dataset_id))
+    meta = spark.createDataFrame(
+        [(dataset_id, "dense_csv", int(width), positive_label, label_suffix, missing, thresholds)],
+        "dataset_id int, kind string, width int, positive_label string, label_suffix string, "
+        "missing_token string, thresholds array<double>",
+    )
+    return parse_records(lines, meta)

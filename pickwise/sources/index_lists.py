@@ -108,3 +108,19 @@ def invalid_index_lines(index_lines: DataFrame, label_lines: DataFrame, datasets
         "dataset_id", "file_stem", "line_no", "reason"
     )
     return rejected.unionByName(invalid)
+
+
+def read_files(spark, index_path: str, label_path: str, width: int, positive_label: str = "1", dataset_id: int = 1):
+    """Read an index-list file and its label file (paired by line number) into
+    binary labelled rows; unequal line counts give no rows for the pair."""
+    from pickwise.sources.libsvm import read_text_lines
+
+    def numbered(path):
+        return read_text_lines(spark, path).select(
+            F.lit(dataset_id).alias("dataset_id"), F.lit("pair").alias("file_stem"), "line_no", "line"
+        )
+
+    meta = spark.createDataFrame(
+        [(dataset_id, int(width), positive_label)], "dataset_id int, width int, positive_label string"
+    )
+    return convert(numbered(index_path), numbered(label_path), meta)
