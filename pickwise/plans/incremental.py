@@ -143,7 +143,9 @@ def totals(spark: SparkSession, stats_path: str) -> DataFrame:
         F.sum("value_sum").alias("value_sum"), F.sum("sum_sq").alias("_sq")
     )
     sq = sums.groupBy("dataset_id", "feature_id").agg(F.sum("_sq").alias("sum_sq"))
-    grid = sizes.join(sq, "dataset_id")
+    # One row per class: broadcast after a size check, so the data-set-keyed
+    # join never gathers a wide data set's features into one task.
+    grid = sq.join(stats.broadcast_if_small(sizes), "dataset_id")
     return grid.join(sums.drop("_sq"), ["dataset_id", "label", "feature_id"], "left").select(
         "dataset_id", "label", "feature_id", "n_class",
         F.coalesce("value_sum", F.lit(0.0)).alias("value_sum"), "sum_sq",
@@ -157,7 +159,7 @@ def scores_from_totals(t: DataFrame) -> DataFrame:
     multi = responses.where(F.col("n_classes") >= 2).select("dataset_id").distinct()
     sums = t.select("dataset_id", "label", "feature_id", "value_sum", F.lit(0.0).alias("sum_sq"))
     moments = (
-        stats.feature_moments(sums, responses)
+        stats.feature_moments(sums, stats.broadcast_if_small(responses))
         .drop("v")
         .join(t.select("dataset_id", "feature_id", F.col("sum_sq").alias("v")).distinct(), ["dataset_id", "feature_id"])
     )

@@ -127,6 +127,33 @@ def top_univariate_features(spark: SparkSession, tables_dir: str, top: int = 20)
     )
 
 
+ID_CHUNK = 65536
+
+
+def declared_ids(meta: DataFrame) -> DataFrame:
+    """Every ``(dataset_id, feature_id)`` in ``1..width``, generated in chunks.
+
+    Each data set first yields one row per chunk of :data:`ID_CHUNK` ids; the
+    chunks are spread over the cluster before they are expanded, so a very wide
+    data set is not generated by the single task holding its catalogue row.
+    """
+    chunks = meta.select(
+        "dataset_id",
+        "width",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("width") - 1) / ID_CHUNK).cast("int"))).alias("_chunk"),
+    ).where(F.col("width") >= 1)
+    chunks = chunks.repartition(chunks.sparkSession.sparkContext.defaultParallelism)
+    return chunks.select(
+        "dataset_id",
+        F.explode(
+            F.sequence(
+                (F.col("_chunk") * ID_CHUNK + 1).cast("int"),
+                F.least(F.col("width"), (F.col("_chunk") + 1) * ID_CHUNK).cast("int"),
+            )
+        ).alias("feature_id"),
+    )
+
+
 def never_occurring_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared features with no non-zero cell in a data set's current labelled rows.
 
@@ -137,11 +164,7 @@ def never_occurring_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = labelled(spark, tables_dir)
     present = rows.select("dataset_id").distinct()
     occurring = stats.cells(rows, KEYS, with_label=False).select("dataset_id", "feature_id").distinct()
-    declared = (
-        datasets(spark, tables_dir)
-        .join(present, "dataset_id", "left_semi")
-        .select("dataset_id", F.explode(F.sequence(F.lit(1), F.col("width"))).alias("feature_id"))
-    )
+    declared = declared_ids(datasets(spark, tables_dir).join(present, "dataset_id", "left_semi"))
     return declared.join(occurring, ["dataset_id", "feature_id"], "left_anti")
 
 
