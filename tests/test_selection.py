@@ -139,3 +139,15 @@ def test_resumable_selection_restarts(spark, tmp_path):
 def test_rejects_k_below_one(spark):
     with pytest.raises(ValueError):
         sel.forward_select(rows_frame(spark, SELECTION_LINES), k=0)
+
+
+def test_result_ignores_partitioning_and_order(spark, small_tables):
+    from pyspark.sql import functions as F
+
+    rows = labelled(spark, small_tables).persist()
+    base = sorted(tuple(r) for r in sel.forward_select(rows, k=4).collect())
+    shuffled = rows.repartition(13, F.rand(3)).orderBy(F.rand(5))
+    again = sorted(tuple(r) for r in sel.forward_select(shuffled, k=4).collect())
+    assert [r[:3] for r in again] == [r[:3] for r in base]
+    for a, b in zip(again, base):
+        assert math.isclose(a[3], b[3], rel_tol=1e-9)
