@@ -95,12 +95,14 @@ def maintain_statistics(
 ) -> StreamingQuery:
     """Merge arriving versions and refresh the per-bucket selection statistics
     (class sizes, class sums, sums of squares) of the buckets they touch.
-    ``on_merged(spark, batch_id)`` runs after each merge."""
+    ``on_merged(spark, batch_id, dataset_ids)`` runs after each merge with the
+    data sets the batch touched (a list bounded by the catalogue size)."""
 
     def handle(batch: DataFrame, batch_id: int):
+        touched = sorted(r[0] for r in batch.select("dataset_id").distinct().collect())
         incremental.merge_batch(batch, table, stats)
         if on_merged is not None:
-            on_merged(batch.sparkSession, batch_id)
+            on_merged(batch.sparkSession, batch_id, touched)
 
     return _start(instances, checkpoint, handle, available_now)
 
@@ -118,12 +120,42 @@ def feature_scores(spark: SparkSession, stats: str) -> DataFrame:
     return incremental.scores_from_totals(incremental.totals(spark, stats))
 
 
-def refresh_selection(spark: SparkSession, table: str, selection: str, k: int = 10) -> None:
-    """Recompute the stored selection from the current table, replacing the
-    previous selection (rerunning gives the same rows)."""
-    current = spark.read.parquet(table).select("row_id", "dataset_id", "label", "features")
+def refresh_selection(spark: SparkSession, table: str, selection: str, dataset_ids, k: int = 10) -> None:
+    """Recompute the stored selection of the given data sets from the current
+    table and replace just their folders (``dataset_id=<id>``); other data sets
+    keep theirs. A data set left with fewer than two classes keeps a marker row
+    with a null step, so no stale picks survive. Rerunning gives the same rows."""
+    from pyspark.sql import types as T
+
+    if not dataset_ids:
+        return
+    current = (
+        spark.read.parquet(table)
+        .where(F.col("dataset_id").isin(list(dataset_ids)))
+        .select("row_id", "dataset_id", "label", "features")
+    )
     picks = sel.forward_select(labelled_rows(current), k=k)
-    picks.write.mode("overwrite").parquet(selection)
+    markers = spark.createDataFrame([(int(d),) for d in dataset_ids], T.StructType([T.StructField("dataset_id", T.IntegerType())]))
+    markers = markers.join(picks.select("dataset_id").distinct(), "dataset_id", "left_anti").select(
+        "dataset_id",
+        F.lit(None).cast("int").alias("step"),
+        F.lit(None).cast("int").alias("feature_id"),
+        F.lit(None).cast("double").alias("score"),
+    )
+    (
+        picks.unionByName(markers)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("dataset_id")
+        .parquet(selection)
+    )
+
+
+def stored_selection(spark: SparkSession, selection: str) -> DataFrame:
+    """The maintained selection: one row per data set and pick."""
+    return spark.read.parquet(selection).where(F.col("step").isNotNull()).select(
+        "dataset_id", "step", "feature_id", "score"
+    )
 
 
 def run_metrics(scored: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
