@@ -120,19 +120,18 @@ def test_written_lines_parse_back(spark):
         ]
     )
     data = [(1, "1", [(1, 1e-05), (2, 0.1 + 0.2), (9, -3.0)]), (1, "0", []), (1, "1", [(4, 0.0), (5, 1234567.125)])]
+    from pyspark.sql import functions as F
+
     rows = spark.createDataFrame(data, schema)
-    lines = libsvm.to_lines(rows).select("dataset_id", F_lit_file(), "line")
-    back = libsvm.ingest(lines.withColumn("line_no", lines["dataset_id"].cast("bigint")), meta(spark, [(1, "d", "sparse_real", 10, "1", None, None, None)]))
+    lines = libsvm.to_lines(rows).select(
+        "dataset_id", F.lit("w.libsvm").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), "line"
+    )
+    back = libsvm.ingest(lines, meta(spark, [(1, "d", "sparse_real", 10, "1", None, None, None)]))
     got = sorted((r["label"], tuple((c["feature_id"], c["value"]) for c in r["features"])) for r in back.collect())
     want = sorted((lab, tuple((f, v) for f, v in cells if v != 0)) for _, lab, cells in data)
     assert got == want
 
 
-def F_lit_file():
-    from pyspark.sql import functions as F
-
-    return F.lit("w.libsvm").alias("file_name")
-
 
 def test_line_numbers_across_splits(spark, tmp_path):
     # A text file cut into many splits: every line, blank ones included, keeps its number.
