@@ -24,19 +24,22 @@ from pickwise.functions.cells import sum_of_squares
 ENCODINGS = ("centered", "own_class")
 
 # Largest small table (rows) that is broadcast to every task; beyond it a
-# shuffle join is used instead.
-BROADCAST_ROW_LIMIT = 200_000
+# shuffle join is used instead. The tables checked here have one row per class,
+# pivot or partition, far below this bound.
+BROADCAST_ROW_LIMIT = 50_000
 
 
 def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only after checking the table's size.
+    """Broadcast a small table only after checking its size.
 
-    The table is cached first so that the count and the later join read the
-    same computed rows.
+    At most ``limit_rows + 1`` rows are fetched; when the table fits, it is
+    rebuilt as a local relation and hinted for broadcast (computed once, no
+    cache left behind, lineage cut). Otherwise the table is returned as it is
+    and Spark joins it with a shuffle.
     """
-    df = df.cache()
-    if df.count() <= limit_rows:
-        return F.broadcast(df)
+    rows = df.limit(limit_rows + 1).collect()
+    if len(rows) <= limit_rows:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
     return df
 
 
