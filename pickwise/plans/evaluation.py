@@ -458,7 +458,7 @@ def approx_first_scores(spark: SparkSession, tables_dir: str, fraction: float =
     """First-pick feature scores estimated from a seeded ``fraction`` of the rows
     (class sizes and responses taken from the sample), for fast screening."""
     rows = stored_labelled(spark, tables_dir).withColumn("features", drop_zero_cells("features"))
-    sample = rows.where(keep_by_hash(seed, F.col("row_id"), fraction))
+    sample = rows.where(keep_by_hash(seed, F.col("row_id"), fraction)).persist()
     responses, moments = stats.feature_statistics(sample)
     multi = responses.where(F.col("n_classes") >= 2).select("dataset_id").distinct()
     n_sampled = sample.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_sampled"))

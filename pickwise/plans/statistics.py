@@ -48,7 +48,7 @@ def feature_class_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_response_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inner product of every occurring feature with every class response column,
     classes where the feature never occurs included."""
-    rows = labelled(spark, tables_dir)
+    rows = labelled(spark, tables_dir).persist()
     responses, moments = stats.feature_statistics(rows)
     labels = responses.groupBy("dataset_id").agg(
         F.array_sort(F.collect_list(F.struct("class_index", "label"))).alias("_classes")
@@ -79,13 +79,17 @@ def feature_sum_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Univariate score of every occurring feature."""
-    _, moments = stats.feature_statistics(labelled(spark, tables_dir))
+    """Univariate score of every occurring feature.
+
+    The current rows feed both the class sizes and the class sums, so they are
+    persisted once instead of being deduplicated twice.
+    """
+    _, moments = stats.feature_statistics(labelled(spark, tables_dir).persist())
     return stats.first_scores(moments)
 
 
 def _ranked_scores(spark, tables_dir):
-    rows = labelled(spark, tables_dir)
+    rows = labelled(spark, tables_dir).persist()
     responses, moments = stats.feature_statistics(rows)
     multi = responses.where(F.col("n_classes") >= 2).select("dataset_id").distinct()
     scores = stats.first_scores(moments).join(multi, "dataset_id", "left_semi")
