@@ -25,8 +25,12 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     An empty table gives an empty result; other columns are ignored.
     """
     texts = id_and_text(docs).select("doc_id", ascii_lower(F.col("text")).alias("norm"))
+    # Neither digest is ever null; saying so keeps Spark from working them out once more to check.
     hashed = texts.select(
-        "doc_id", "norm", F.unhex(F.md5("norm")).alias("content_hash"), F.sha2("norm", 256).alias("text_sha256")
+        "doc_id",
+        "norm",
+        F.coalesce(F.md5("norm"), F.lit("")).alias("content_hash"),
+        F.coalesce(F.sha2("norm", 256), F.lit("")).alias("text_sha256"),
     )
     # The text is part of the grouping key: this is the byte comparison.
     groups = (

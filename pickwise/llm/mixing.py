@@ -20,6 +20,8 @@ from pickwise.session import cut_lineage, load_table
 
 MAX_PASSES = 3
 KEY_BINS = 4096
+# A source may miss its budget by this share without a search for a better fit.
+CLOSE_ENOUGH = 0.005
 # Above this many sources their table is joined by a shuffle, not broadcast.
 BROADCAST_SOURCES = 50_000
 
@@ -113,23 +115,30 @@ def source_plan(sized: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
         "target",
         "passes",
         F.coalesce("cut.last_key", F.lit(-1.0)).alias("cut_key"),
+        F.array().cast("array<double>").alias("more_keys"),
         (F.col("rest") - F.coalesce("cut.filled", F.lit(0))).alias("gap"),
     )
 
 
 def fill_gaps(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add ``fill_key`` to the plan: the one further document per source that comes closest to its gap."""
-    further = sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).where(F.col("key") > F.col("cut_key"))
+    """Give each source the largest of its further documents that still fits into its gap."""
+    further = sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
+    further = further.where((F.col("key") > F.col("cut_key")) & ~F.array_contains("more_keys", F.col("key")))
     miss = F.abs(F.col("size") - F.col("gap"))
-    best = further.where(miss < F.col("gap")).groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "key")).alias("best"))
-    joined = plan.join(best, F.col("source").eqNullSafe(F.col("of")), "left")
-    return joined.select(plan["*"], F.col("best.key").alias("fill_key")).drop("gap")
+    fits = (F.col("size") > 0) & (F.col("size") <= F.col("gap") + F.col("target") * CLOSE_ENOUGH)
+    best = further.where(fits & (miss < F.col("gap"))).groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "key", "size")).alias("best"))
+    found = plan.join(best, F.col("source").eqNullSafe(F.col("of")), "left")
+    more = F.when(F.col("best").isNull(), F.col("more_keys")).otherwise(F.array_append("more_keys", F.col("best.key")))
+    return found.select(
+        "of", "source_size", "target", "passes", "cut_key", more.alias("more_keys"),
+        (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
+    )
 
 
 def with_times(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """Join the plan of each row's source and count how often the row is taken (``times``)."""
     joined = sized.join(plan, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-    extra = F.when((F.col("key") <= F.col("cut_key")) | (F.col("key") == F.col("fill_key")), 1).otherwise(0)
+    extra = F.when((F.col("key") <= F.col("cut_key")) | F.array_contains("more_keys", F.col("key")), 1).otherwise(0)
     return joined.withColumn("times", (F.col("passes") + extra).cast("int"))
 
 
@@ -141,8 +150,16 @@ def _sized(docs: DataFrame, seed: int) -> DataFrame:
 def _stored_plan(sized: DataFrame, max_passes: int) -> DataFrame:
     plan = cut_lineage(source_plan(sized, max_passes), "mixing-plan")
     small = plan.count() <= BROADCAST_SOURCES
-    plan = cut_lineage(fill_gaps(sized, F.broadcast(plan) if small else plan), "mixing-plan")
-    return F.broadcast(plan) if small else plan
+    while True:
+        # Sources of few documents may need more than one to come near their budget.
+        open_gaps = plan.where(F.col("gap") > F.col("target") * CLOSE_ENOUGH).agg(F.sum("gap")).first()[0]
+        plan = F.broadcast(plan) if small else plan
+        if not open_gaps:
+            return plan
+        closer = cut_lineage(fill_gaps(sized, plan), "mixing-plan")
+        if closer.where(F.col("gap") > F.col("target") * CLOSE_ENOUGH).agg(F.sum("gap")).first()[0] == open_gaps:
+            return plan
+        plan = closer
 
 
 def mix(docs: DataFrame, seed: int = 7, max_passes: int = MAX_PASSES) -> DataFrame:

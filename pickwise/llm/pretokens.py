@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Words a worker remembers before it starts afresh: about 100 MB.
-CACHED_WORDS = 400_000
+# Words a worker remembers before it starts afresh: about 120 MB.
+CACHED_WORDS = 600_000
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
 
