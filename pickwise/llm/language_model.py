@@ -6,6 +6,7 @@ it. Training uses backpropagation through time and Adam.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -92,6 +93,33 @@ class Network:
                 grads[0][way][:, column] = np.bincount(flat, d_inputs[:, :, column].reshape(-1), 256)
         return loss, grads
 
+    def _run(self, way: int, data: np.ndarray, start: np.ndarray, active: np.ndarray, order: range) -> Iterator[tuple]:
+        """States of all windows after each byte, one column per window.
+
+        Gates are scaled so that ``tanh`` alone gives them; buffers are used again at every byte.
+        """
+        units = self.states.shape[1]
+        scale = np.repeat([0.5, 0.5, 1.0], units).astype(np.float32)[:, None]
+        inputs, states = np.ascontiguousarray(self.inputs[way].T * scale), np.ascontiguousarray(self.states[way].T * scale)
+        state = np.zeros((units, len(start)), np.float32)
+        for t in order:
+            n = active[t]
+            h = state[:, :n]
+            x, a = inputs.take(data[start[:n] + t], axis=1), states @ h
+            gates = x[: 2 * units]
+            gates += a[: 2 * units]
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            candidate, recurrent = x[2 * units :], a[2 * units :]
+            recurrent *= gates[units:]
+            candidate += recurrent
+            np.tanh(candidate, out=candidate)
+            h -= candidate
+            h *= gates[:units]
+            h += candidate
+            yield t, n, h
+
     def pooled(self, texts: list[bytes]) -> np.ndarray:
         """For each text the mean of its bytes' probabilities.
 
@@ -107,18 +135,14 @@ class Network:
         owner, start, length = owner[order], start[order], length[order]
         data = np.frombuffer(b"".join(texts), np.uint8)
         active = np.searchsorted(-length, -np.arange(WINDOW), side="left")
-        logits = np.empty((WINDOW, len(owner), len(self.bias)), np.float32)
-        total = np.zeros((len(owner), len(self.bias)), np.float32)
-        h = np.zeros((len(owner), self.states.shape[1]), np.float32)
-        for t, n in enumerate(active):
-            h[:n] = self.step(0, data[start[:n] + t], h[:n])[0]
-            logits[t, :n] = h[:n] @ self.outputs[0] + self.bias
-        h[:] = 0
-        for t in range(WINDOW - 1, -1, -1):
-            n = active[t]
-            h[:n] = self.step(1, data[start[:n] + t], h[:n])[0]
-            total[:n] += _softmax(logits[t, :n] + h[:n] @ self.outputs[1])
-        result = np.stack([np.bincount(owner, total[:, k], len(texts)) for k in range(len(self.bias))], 1)
+        logits = np.empty((WINDOW, len(self.bias), len(owner)), np.float32)
+        total = np.zeros((len(self.bias), len(owner)), np.float32)
+        for t, n, h in self._run(0, data, start, active, range(WINDOW)):
+            logits[t, :, :n] = self.outputs[0].T @ h + self.bias[:, None]
+        for t, n, h in self._run(1, data, start, active, range(WINDOW - 1, -1, -1)):
+            shares = np.exp(np.minimum(logits[t, :, :n] + self.outputs[1].T @ h, 60))
+            total[:, :n] += shares / shares.sum(0)
+        result = np.stack([np.bincount(owner, total[k], len(texts)) for k in range(len(self.bias))], 1)
         return result / np.maximum(sizes, 1)[:, None]
 
 

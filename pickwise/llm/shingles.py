@@ -65,7 +65,8 @@ def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         hashes.append(mix(total))
         owners.append(short)
     hashes, owners = np.concatenate(hashes), np.concatenate(owners)
-    order = np.lexsort((hashes, owners))
+    order = np.argsort(hashes)
+    order = order[np.argsort(owners[order].astype(np.uint16 if n <= 1 << 16 else np.int64), kind="stable")]
     hashes, owners = hashes[order], owners[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
