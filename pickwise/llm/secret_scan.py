@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.llm.texts import ascii_lower
-from pickwise.session import load_table
+from pickwise.session import cut_lineage, load_table
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,8 @@ MORE_RULES = (
 )
 
 MAX_STRINGS = 64
+# About 50 bytes each.
+BROADCAST_CANDIDATES = 500_000
 
 
 def mandatory_strings(pattern: str) -> list[set[str]]:
@@ -164,8 +166,10 @@ def scan(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) ->
     # Equal keys of different rows only cost a needless look, as each row is matched by itself.
     texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
     indexed = tuple(r for r in rules if mandatory_strings(r.pattern))
-    found = candidates(build_index(texts, indexed), indexed)
-    checked = texts.join(found, "row_key", "left")
+    found = cut_lineage(candidates(build_index(texts, indexed), indexed), "secret-candidates")
+    # Few documents are candidates. Their keys go to the texts; only a long list makes the texts move.
+    few = found.count() <= BROADCAST_CANDIDATES
+    checked = texts.join(F.broadcast(found) if few else found, "row_key", "left")
     spans = []
     for rank, rule in enumerate(rules):
         matches = find_spans(F.col("text"), rule, rank)
