@@ -5,8 +5,8 @@ that stay empty borrow from others by a fixed random walk (optimal
 densification). Texts that agree in a band of bins share a bucket. Within a bucket
 all texts are compared with one centre, so a bucket of ``n`` texts gives ``n - 1``
 pairs. Where that leaves more than one component, the texts not yet connected are
-compared with further centres, until every bucket holds one component or has no
-centre left. Every pair is confirmed on the full sets.
+compared with another centre, drawn anew, until a round finds no further link.
+Every pair is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -143,33 +143,26 @@ def find_components(docs: DataFrame) -> DataFrame:
     involved = entries.select("doc_id").distinct()
     texts = cut_lineage(docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id"), "texts")
     labels = involved.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    tested, stars = None, 1
+    tested, turn = None, 0
     while True:
-        # One centre for each of ``stars`` classes of documents in a bucket.
-        drawn = F.pmod(F.xxhash64("doc_id"), F.lit(stars)).alias("star")
-        least = F.min(F.struct("doc_id", "component")).alias("centre")
-        ends = F.min("component").alias("low"), F.max("component").alias("high")
-        open_ = entries.groupBy("bucket", drawn).agg(least, *ends).groupBy("bucket")
-        open_ = open_.agg(F.collect_list("centre").alias("centres"), F.min("low").alias("low"), F.max("high").alias("high"))
-        open_ = cut_lineage(open_.where("low < high").select("bucket", "centres"), "centres")
-        if open_.isEmpty():
-            break
-        met = entries.join(open_, "bucket")
-        pairs = met.select("doc_id", "component", F.explode("centres").alias("centre"))
-        pairs = pairs.where(F.col("component") != F.col("centre.component"))
-        a, b = F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")
-        pairs = pairs.select(a, b).distinct()
+        # The same document tends to be the centre of all its buckets, which keeps the pairs few.
+        draw = F.when(F.lit(turn == 0), F.col("doc_id")).otherwise(F.xxhash64("doc_id", F.lit(turn)))
+        least = F.min(F.struct(draw.alias("draw"), "doc_id", "component")).alias("centre")
+        open_ = entries.groupBy("bucket").agg(least, F.min("component").alias("low"), F.max("component").alias("high"))
+        open_ = cut_lineage(open_.where("low < high").select("bucket", "centre"), "centres")
+        met = entries.join(open_, "bucket").where(F.col("doc_id") != F.col("centre.doc_id"))
+        pairs = met.where(F.col("component") != F.col("centre.component"))
+        pairs = pairs.select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = cut_lineage(pairs, "pairs")
         # A centre has met all others of its bucket and leaves it.
-        is_centre = F.exists("centres", lambda c: c["doc_id"] == F.col("doc_id"))
-        entries = cut_lineage(met.where(~is_centre).drop("centres"), "entries")
+        entries = cut_lineage(met.drop("centre"), "entries")
         tested = pairs if tested is None else tested.union(pairs)
-        stars *= 4
+        turn += 1
         links = cut_lineage(confirm(pairs, texts), "links")
         if links.isEmpty():
-            continue
+            break
         # Links between documents become links between the components so far.
         ends = labels.select(F.col("node").alias("a"), F.col("component").alias("from"))
         others = labels.select(F.col("node").alias("b"), F.col("component").alias("to"))
