@@ -26,8 +26,10 @@ from pickwise.session import load_table
 
 LENGTH = 50
 ANCHOR = 12
-TASK_BYTES = 24_000_000
-SORTED_BYTES = 4_000_000
+TASK_BYTES = 16_000_000
+SORTED_BYTES = 1_000_000
+# Texts whose hashes are worked out together, so that they stay in the processor's cache.
+HASHED_BYTES = 400_000
 
 
 def _eight(data: np.ndarray, at: np.ndarray | int, n: int | None = None) -> np.ndarray:
@@ -71,6 +73,19 @@ def stretches(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     return text[new], start[new], runs + LENGTH - 1, anchor[new] - start[new], hashes[anchor[new]]
 
 
+def all_stretches(data: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """:func:`stretches` for many texts, a few at a time."""
+    ends = np.cumsum(sizes)
+    found, first = [], 0
+    while first < len(sizes):
+        done = int(ends[first - 1]) if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, done + HASHED_BYTES)))
+        text, place, size, anchor, key = stretches(data[done : int(ends[last - 1]) + 64], sizes[first:last])
+        found.append((text + first, place + done, size, anchor, key))
+        first = last
+    return [np.concatenate(x) for x in zip(*found)]
+
+
 def repeated_classes(data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in order, and the number of the class of equal ``LENGTH``-byte prefixes of each.
 
@@ -180,7 +195,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             if sizes.max(initial=0) < LENGTH:
                 continue
             data = np.frombuffer(b"".join(texts) + bytes(64), np.uint8)
-            text, place, size, anchor, key = stretches(data, sizes)
+            text, place, size, anchor, key = all_stretches(data, sizes)
             task = ((key >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int32)
             order = np.argsort(task, kind="stable")
             borders = np.flatnonzero(np.diff(task[order], prepend=-1, append=-1))
