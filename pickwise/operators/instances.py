@@ -58,8 +58,8 @@ def latest_versions(
 
 
 def clean_label(label: str = "label"):
-    """Trimmed label; empty after trimming counts as missing."""
-    trimmed = F.trim(F.col(label))
+    """Label without surrounding white space; empty after trimming counts as missing."""
+    trimmed = F.btrim(F.col(label), F.lit(" \t\n\r\x0b\x0c"))
     return F.when(trimmed != F.lit(""), trimmed)
 
 

@@ -270,7 +270,8 @@ def forward_select(
     rows = rows.select(*keys, "label", "features").persist()
     try:
         state = cut_lineage(initial_state(rows, keys, encoding))
-        picks, _ = run_selection(rows, state, k, keys)
+        picks, last = run_selection(rows, state, k, keys)
+        last.unpersist()
     finally:
         rows.unpersist()
     return rows.sparkSession.createDataFrame(picks, _picks_schema(rows, keys))

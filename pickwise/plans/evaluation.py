@@ -82,7 +82,7 @@ def subtract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def svm_test_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per data set: rows, distinct rows, sampled rows, rows left for testing."""
-    rows = stored_labelled(spark, tables_dir).persist()
+    rows = stored_labelled(spark, tables_dir)
     train, test = _svm_holdout(rows)
     content = F.struct("label", drop_zero_cells("features"))
     n_rows = rows.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -120,7 +120,7 @@ def predict_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     with training rows but no shared feature still compete with score 0.
     """
     rows = with_class_index(stored_labelled(spark, tables_dir), datasets(spark, tables_dir))
-    rows = rows.withColumn("features", drop_zero_cells("features")).persist()
+    rows = rows.withColumn("features", drop_zero_cells("features"))
     is_train = keep_by_hash(sampling.SEED, F.col("row_id"), sampling.TRAIN_FRACTION)
     train, test = rows.where(is_train), rows.where(~is_train)
     class_n = train.groupBy("dataset_id", "y").agg(F.count(F.lit(1)).alias("_n"))
@@ -265,7 +265,7 @@ def evaluate_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_svm_selected(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The SVM measurement on each binary data set reduced to its selected features."""
-    rows = _binary_rows(spark, tables_dir).persist()
+    rows = _binary_rows(spark, tables_dir)
     picks = sel.forward_select(rows.select("dataset_id", "label", "features"), k=k)
     reduced = project_per_problem(rows, picks, KEYS)
     models, scored = _margins(reduced)
@@ -278,7 +278,7 @@ def evaluate_svm_selected(spark: SparkSession, tables_dir: str, k: int = 10) ->
 def _logistic_holdout(rows: DataFrame, keys, split_key: F.Column):
     """Train on the hashed 70% split, predict the rest; rows carry ``y``."""
     is_train = keep_by_hash(sampling.SEED, split_key, sampling.TRAIN_FRACTION)
-    rows = rows.withColumn("_train", is_train).persist()
+    rows = rows.withColumn("_train", is_train)
     train, test = rows.where("_train"), rows.where(~F.col("_train"))
     models = linear.ModelSet(train, keys)
     weights = linear.fit_logistic(models)
@@ -350,7 +350,7 @@ def accuracy_by_selection_size(spark: SparkSession, tables_dir: str, k: int = 10
     """Hold-out logistic accuracy with each data set reduced to its first t picks,
     t = 1..k: all (data set, t) models train together in the same jobs."""
     rows = with_class_index(stored_labelled(spark, tables_dir), datasets(spark, tables_dir))
-    rows = rows.withColumn("features", drop_zero_cells("features")).persist()
+    rows = rows.withColumn("features", drop_zero_cells("features"))
     picks = sel.forward_select(rows.select("dataset_id", "label", "features"), k=k)
     prefixes = (
         picks.alias("a")
@@ -458,7 +458,7 @@ def approx_first_scores(spark: SparkSession, tables_dir: str, fraction: float =
     """First-pick feature scores estimated from a seeded ``fraction`` of the rows
     (class sizes and responses taken from the sample), for fast screening."""
     rows = stored_labelled(spark, tables_dir).withColumn("features", drop_zero_cells("features"))
-    sample = rows.where(keep_by_hash(seed, F.col("row_id"), fraction)).persist()
+    sample = rows.where(keep_by_hash(seed, F.col("row_id"), fraction))
     responses, moments = stats.feature_statistics(sample)
     multi = responses.where(F.col("n_classes") >= 2).select("dataset_id").distinct()
     n_sampled = sample.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_sampled"))

@@ -48,7 +48,7 @@ def feature_class_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_response_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inner product of every occurring feature with every class response column,
     classes where the feature never occurs included."""
-    rows = labelled(spark, tables_dir).persist()
+    rows = labelled(spark, tables_dir)
     responses, moments = stats.feature_statistics(rows)
     labels = responses.groupBy("dataset_id").agg(
         F.array_sort(F.collect_list(F.struct("class_index", "label"))).alias("_classes")
@@ -84,12 +84,12 @@ def score_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     The current rows feed both the class sizes and the class sums, so they are
     persisted once instead of being deduplicated twice.
     """
-    _, moments = stats.feature_statistics(labelled(spark, tables_dir).persist())
+    _, moments = stats.feature_statistics(labelled(spark, tables_dir))
     return stats.first_scores(moments)
 
 
 def _ranked_scores(spark, tables_dir):
-    rows = labelled(spark, tables_dir).persist()
+    rows = labelled(spark, tables_dir)
     responses, moments = stats.feature_statistics(rows)
     multi = responses.where(F.col("n_classes") >= 2).select("dataset_id").distinct()
     scores = stats.first_scores(moments).join(multi, "dataset_id", "left_semi")
@@ -175,7 +175,7 @@ def never_occurring_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_gram(spark: SparkSession, tables_dir: str, n_pivots: int = 3) -> DataFrame:
     """Inner products of each data set's three largest-sum-of-squares features
     with every feature (pivots included)."""
-    rows = labelled(spark, tables_dir).persist()
+    rows = labelled(spark, tables_dir)
     sq = (
         stats.cells(rows, KEYS, with_label=False)
         .groupBy("dataset_id", "feature_id")
@@ -232,14 +232,13 @@ def feature_gram_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per data set and class: size, response values, row count, declared width,
     non-zero cell count and unlabelled count."""
-    cur = current(spark, tables_dir, ("dataset_id", "label", "features")).persist()
-    from pickwise.operators.instances import labelled_rows
+    cur = current(spark, tables_dir, ("dataset_id", "label", "features"))
+    from pickwise.operators.instances import clean_label, labelled_rows
 
     rows = labelled_rows(cur)
     responses = stats.response_table(rows)
     per_ds = (
-        cur.withColumn("_lab", F.trim("label"))
-        .withColumn("_is_lab", F.col("_lab").isNotNull() & (F.col("_lab") != ""))
+        cur.withColumn("_is_lab", clean_label("label").isNotNull())
         .groupBy("dataset_id")
         .agg(
             F.sum(
