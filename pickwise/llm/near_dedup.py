@@ -4,9 +4,10 @@ One pass of one hash function over a text fills the bins of its signature; bins
 that stay empty borrow from others by a fixed random walk (optimal
 densification). Texts that agree in a band of bins share a bucket. Within a bucket
 all texts are compared with one centre, so a bucket of ``n`` texts gives ``n - 1``
-pairs. Where that leaves more than one component, the texts not yet connected are
-compared with another centre, drawn anew, until a round finds no further link.
-Every pair is confirmed on the full sets.
+pairs. Where that leaves more than one component, links may still be missing. The
+texts of such buckets meet again by their rarest shingles: two texts that are
+similar enough share at least one of those, while a passage that many texts have
+in common no longer brings them together. Every pair is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ BINS = 128
 BAND_BINS = 4
 SIMILARITY_PERCENT = 75
 PAIRS_PER_GROUP = 256
+# Shingles are counted in 2 ** 18 classes, whatever the size of the data.
+CLASS_BITS = 18
+# Texts of a rare shingle that all others are compared with, and its growth in every further round.
+CENTRES = 32
 SLICE_BYTES = 2 << 20
 
 
@@ -121,6 +126,101 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.select("doc_id", "a", "part", "member", "text").mapInArrow(run, "a long, b long")
 
 
+def count_shingles(texts: DataFrame) -> np.ndarray:
+    """Number of shingles of all texts in each class of hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << CLASS_BITS, np.int64)
+        for batch in small_batches(batches, most=SLICE_BYTES):
+            hashes, _ = shingle_sets(batch.column(1).to_pylist())
+            counts += np.bincount((hashes >> np.uint64(64 - CLASS_BITS)).astype(np.int64), minlength=len(counts))
+        filled = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"class": filled, "n": counts[filled]})
+
+    sums = texts.select("doc_id", "text").mapInArrow(run, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
+    found = sums.toArrow()
+    counts = np.zeros(1 << CLASS_BITS, np.int64)
+    counts[found.column("class").to_numpy()] = found.column("n").to_numpy()
+    return counts
+
+
+def rare_shingles(texts: DataFrame) -> DataFrame:
+    """``bucket, doc_id, size, rest``: the rarest shingles of each text, one more than a similar text can lack.
+
+    Any order of shingles that is the same for all texts keeps this complete; the rarest
+    first brings the fewest texts together. ``size`` counts the shingles of the text and
+    ``rest`` those from this one on.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(count_shingles(texts))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, most=SLICE_BYTES):
+            hashes, borders = shingle_sets(batch.column(1).to_pylist())
+            sizes = np.diff(borders)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((hashes, counts.value[hashes >> np.uint64(64 - CLASS_BITS)], owner))
+            needed = sizes - -(-SIMILARITY_PERCENT * sizes // 100) + 1
+            place = np.arange(len(hashes)) - borders[owner]
+            use = place < needed[owner]
+            size, of = sizes[owner[use]], batch.column(0).to_numpy()[owner[use]]
+            columns = {"bucket": hashes[order][use].view(np.int64), "doc_id": of, "size": size, "rest": size - place[use]}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return texts.select("doc_id", "text").mapInArrow(run, "bucket long, doc_id long, size long, rest long")
+
+
+def open_buckets(entries: DataFrame) -> DataFrame:
+    """``bucket`` and its number of texts ``n``, where a bucket holds several components."""
+    sums = entries.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    return sums.where("low < high").drop("low", "high")
+
+
+def join_components(labels: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``labels`` (``doc_id, component``) after the links among ``pairs``."""
+    pairs = cut_lineage(pairs, "pairs")
+    if pairs.isEmpty():
+        return labels
+    links = cut_lineage(confirm(pairs, texts), "links")
+    if links.isEmpty():
+        return labels
+    # Links between documents become links between the components so far.
+    ends = labels.select(F.col("doc_id").alias("a"), F.col("component").alias("from"))
+    others = labels.select(F.col("doc_id").alias("b"), F.col("component").alias("to"))
+    merged = links.join(ends, "a").join(others, "b").select(F.col("from").alias("a"), F.col("to").alias("b"))
+    moves = connect(merged.where("a != b").distinct()).select(F.col("node").alias("component"), F.col("component").alias("now"))
+    moved = labels.join(moves, "component", "left")
+    return cut_lineage(moved.select("doc_id", F.coalesce("now", "component").alias("component")), "labels")
+
+
+def connect_rest(labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """``labels`` after all links between ``texts``, found by their rare shingles.
+
+    A shingle of few texts compares them all. One of many texts compares them with some
+    of them, then with ever more, as long as they are in several components.
+    """
+    entries, centres = cut_lineage(rare_shingles(texts), "rare-shingles"), CENTRES
+    while True:
+        current = entries.join(labels, "doc_id")
+        groups = open_buckets(current).select("bucket", F.ceil(F.col("n") / centres).alias("share"))
+        members = current.join(groups, "bucket")
+        members = members.withColumn("leads", F.pmod(F.xxhash64("doc_id"), F.col("share")) == 0)
+        members = cut_lineage(members, "members")
+        leaders = members.where("leads").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "size", "rest")])
+        apart = (F.col("component_a") != F.col("component")) & (~F.col("leads") | (F.col("doc_id_a") < F.col("doc_id")))
+        # In the bucket of the first shingle that two texts share, they can share no more than what follows.
+        most = F.least("rest", "rest_a")
+        alike = 100 * most >= SIMILARITY_PERCENT * (F.col("size") + F.col("size_a") - most)
+        pairs = leaders.join(members, "bucket").where(apart & alike)
+        pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b")).distinct()
+        labels = join_components(labels, pairs, texts)
+        entries = members.where("share > 1").select("bucket", "doc_id", "size", "rest")
+        if entries.isEmpty():
+            return labels
+        centres *= CENTRES
+
+
 def find_components(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -138,41 +238,18 @@ def find_components(docs: DataFrame) -> DataFrame:
     entries = firsts.select("doc_id", F.explode("buckets").alias("bucket")).distinct()
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     # Both sides are stored, so that Spark can split a large bucket when it joins them.
-    entries = entries.join(cut_lineage(shared, "buckets"), "bucket").withColumn("component", F.col("doc_id"))
-    entries = cut_lineage(entries, "entries")
+    entries = cut_lineage(entries.join(cut_lineage(shared, "buckets"), "bucket"), "entries")
     involved = entries.select("doc_id").distinct()
     texts = cut_lineage(docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id"), "texts")
-    labels = involved.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    tested, turn = None, 0
-    while True:
-        # The same document tends to be the centre of all its buckets, which keeps the pairs few.
-        draw = F.when(F.lit(turn == 0), F.col("doc_id")).otherwise(F.xxhash64("doc_id", F.lit(turn)))
-        least = F.min(F.struct(draw.alias("draw"), "doc_id", "component")).alias("centre")
-        open_ = entries.groupBy("bucket").agg(least, F.min("component").alias("low"), F.max("component").alias("high"))
-        open_ = cut_lineage(open_.where("low < high").select("bucket", "centre"), "centres")
-        met = entries.join(open_, "bucket").where(F.col("doc_id") != F.col("centre.doc_id"))
-        pairs = met.where(F.col("component") != F.col("centre.component"))
-        pairs = pairs.select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = cut_lineage(pairs, "pairs")
-        # A centre has met all others of its bucket and leaves it.
-        entries = cut_lineage(met.drop("centre"), "entries")
-        tested = pairs if tested is None else tested.union(pairs)
-        turn += 1
-        links = cut_lineage(confirm(pairs, texts), "links")
-        if links.isEmpty():
-            break
-        # Links between documents become links between the components so far.
-        ends = labels.select(F.col("node").alias("a"), F.col("component").alias("from"))
-        others = labels.select(F.col("node").alias("b"), F.col("component").alias("to"))
-        merged = links.join(ends, "a").join(others, "b").select(F.col("from").alias("a"), F.col("to").alias("b"))
-        moves = cut_lineage(connect(merged.where("a != b").distinct()), "moves")
-        moves = moves.select(F.col("node").alias("component"), F.col("component").alias("now"))
-        now = F.coalesce("now", "component").alias("component")
-        labels = cut_lineage(labels.join(moves, "component", "left").select("node", now), "labels")
-        entries = entries.join(moves, "component", "left").select("bucket", "doc_id", now)
-    found = classes.join(labels, F.col("first") == F.col("node"), "left")
+    labels = involved.withColumn("component", F.col("doc_id"))
+    # The same document tends to be the centre of all its buckets, which keeps the pairs few.
+    centres = entries.groupBy("bucket").agg(F.min("doc_id").alias("a"))
+    pairs = entries.join(centres, "bucket").where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    labels = join_components(labels, pairs, texts)
+    current = entries.join(labels, "doc_id")
+    rest = current.join(open_buckets(current), "bucket").select("doc_id").distinct()
+    labels = connect_rest(labels, cut_lineage(texts.join(rest, "doc_id"), "rest"))
+    found = classes.join(labels, F.col("first") == F.col("doc_id"), "left")
     found = found.select("digest", F.coalesce("component", "first").alias("component_id"))
     joined = sketched.join(found, "digest", "left")
     alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
