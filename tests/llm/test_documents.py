@@ -173,3 +173,23 @@ def test_page_texts(spark):
     rows = [(i, f"http://h.example/{i}", page.format(i)) for i in range(5)] + [(9, None, None), (10, "bad", "<p>alone")]
     found = {r["page_id"]: r["text"] for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {i: f"T {i}\nText & more of {i}\nEnd." for i in range(5)} | {9: "", 10: "alone"}
+
+
+def test_near_copies_among_texts_with_a_common_passage(spark):
+    """Most buckets hold many texts that are not similar, among them pairs that are. All texts are made up."""
+    rng = random.Random(8)
+    passage = " ".join(f"common{i}" for i in range(60))
+    texts = []
+    for i in range(60):
+        own = [f"own{i}x{k}" for k in range(rng.randint(12, 45))]
+        texts += [f"{passage} {' '.join(own)}", f"{passage} {' '.join(own[:-1])} other{i}"]
+    rng.shuffle(texts)
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    component = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and component[a] != component[b]:
+            low, high = sorted((component[a], component[b]))
+            component = [low if c == high else c for c in component]
+    found = by_id(near_dedup.find_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i]["component_id"] for i in range(len(texts))] == component
+    assert len(set(component)) > 20
