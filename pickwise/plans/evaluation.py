@@ -276,27 +276,32 @@ def evaluate_svm_selected(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 
 def _logistic_holdout(rows: DataFrame, keys, split_key: F.Column):
-    """Train on the hashed 70% split, predict the rest; rows carry ``y``."""
+    """Train on the hashed 70% split, predict the rest; rows carry ``y``.
+
+    A row without features says nothing to a model without intercept: it gets the
+    most frequent class of the training rows, the lowest of equally frequent ones.
+    """
     is_train = keep_by_hash(sampling.SEED, split_key, sampling.TRAIN_FRACTION)
     rows = rows.withColumn("_train", is_train)
     train, test = rows.where("_train"), rows.where(~F.col("_train"))
     models = linear.ModelSet(train, keys)
     weights = linear.fit_logistic(models)
-    predicted = models.predict(test, weights)
-    return models, train, test, predicted
+    sizes = train.groupBy(*keys, "y").agg(F.count(F.lit(1)).alias("n"))
+    usual = sizes.groupBy(*keys).agg((-F.max(F.struct("n", (-F.col("y")).alias("y")))["y"]).alias("_usual"))
+    # One row per model.
+    predicted = models.predict(test, weights).join(F.broadcast(usual), list(keys))
+    empty = F.size("features") == 0
+    predicted = predicted.withColumn("prediction", F.when(empty, F.col("_usual")).otherwise(F.col("prediction")))
+    return models, train, test, predicted.drop("_usual")
 
 
 def _accuracy_report(train, test, predicted, keys):
-    majority = (
-        train.groupBy(*keys, "y").agg(F.count(F.lit(1)).alias("_c"))
-        .groupBy(*keys).agg(F.max(F.struct("_c", (-F.col("y")).alias("_ny"))).alias("_m"))
-    )
     counts = predicted.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sum(F.when(F.col("prediction") == F.col("y"), 1).otherwise(0)).cast("bigint").alias("n_correct"),
     )
     n_train = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_train"))
-    return n_train.join(counts, list(keys), "left").join(majority, list(keys), "left").select(
+    return n_train.join(counts, list(keys), "left").select(
         *keys,
         "n_train",
         F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
