@@ -8,9 +8,7 @@ generation and never calls back into Python per row.
 from pickwise.functions.cells import (
     CELL_TYPE,
     CELLS_TYPE,
-    cell_count,
     cell_value,
-    dot_with_dense,
     drop_zero_cells,
     format_number,
     libsvm_line,
@@ -21,9 +19,7 @@ from pickwise.functions.hashing import hash_fraction_key, seeded_unit_hash, keep
 __all__ = [
     "CELL_TYPE",
     "CELLS_TYPE",
-    "cell_count",
     "cell_value",
-    "dot_with_dense",
     "drop_zero_cells",
     "format_number",
     "libsvm_line",

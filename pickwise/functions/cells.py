@@ -21,10 +21,6 @@ def drop_zero_cells(features: Column | str) -> Column:
     return F.filter(_col(features), lambda c: c["value"] != F.lit(0.0))
 
 
-def cell_count(features: Column | str) -> Column:
-    return F.size(_col(features))
-
-
 def cell_value(features: Column | str, feature_id: Column | str | int) -> Column:
     """Value of one feature in a row (0.0 when absent)."""
     fid = F.lit(feature_id) if isinstance(feature_id, int) else _col(feature_id)
@@ -40,20 +36,6 @@ def sum_of_squares(values: Column | str) -> Column:
     return F.aggregate(_col(values), F.lit(0.0), lambda acc, x: acc + x * x)
 
 
-def dot_with_dense(features: Column | str, weights: Column | str) -> Column:
-    """Dot product of sparse cells with a dense 1-based weight array.
-
-    Ids beyond the weight array contribute nothing.
-    """
-    w = _col(weights)
-    return F.aggregate(
-        _col(features),
-        F.lit(0.0),
-        lambda acc, c: acc
-        + c["value"] * F.coalesce(F.try_element_at(w, c["feature_id"]), F.lit(0.0)),
-    )
-
-
 def format_number(x: Column | str) -> Column:
     """Print a double so that parsing the text gives back the same double.
 

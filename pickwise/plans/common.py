@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pickwise.operators.instances import current_labelled, latest_versions
 from pickwise.session import load_table
@@ -33,8 +32,3 @@ def current(
 ) -> DataFrame:
     """Latest version per row id, labelled or not."""
     return latest_versions(instances(spark, tables_dir), columns)
-
-
-def binary_class(label: str = "label", positive: str = "positive_label"):
-    """1 when the (trimmed) label equals the data set's positive label, else 0."""
-    return F.when(F.col(label) == F.col(positive), 1).otherwise(0).cast("int")
