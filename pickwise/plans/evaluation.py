@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from pickwise.functions.cells import drop_zero_cells
 from pickwise.functions.hashing import keep_by_hash
-from pickwise.operators import linear, metrics, sampling
+from pickwise.operators import cutting_planes, linear, metrics, sampling
 from pickwise.operators import selection as sel
 from pickwise.operators import stats
 from pickwise.operators.instances import clean_label, latest_versions
@@ -223,10 +223,10 @@ def fit_linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _binary_rows(spark, tables_dir)
     train = sampling.bernoulli_sample(rows)
     models = linear.ModelSet(train, KEYS, n_classes=2)
-    fitted = linear.fit_linear_svm(models)
-    extra = {k: {"n_train": models.n[k], "objective": float(obj)} for k, (_, obj) in fitted.items()}
+    fitted = cutting_planes.fit_linear_svm(models)
+    extra = {k: {"n_train": models.n[k], "objective": float(obj)} for k, (_, obj, _) in fitted.items()}
     return _weights_table(
-        models, {k: w for k, (w, _) in fitted.items()}, extra, "n_train bigint, objective double"
+        models, {k: w for k, (w, _, _) in fitted.items()}, extra, "n_train bigint, objective double"
     )
 
 
@@ -285,7 +285,7 @@ def _logistic_holdout(rows: DataFrame, keys, split_key: F.Column):
     rows = rows.withColumn("_train", is_train)
     train, test = rows.where("_train"), rows.where(~F.col("_train"))
     models = linear.ModelSet(train, keys)
-    weights = linear.fit_logistic(models)
+    weights, _ = linear.fit_logistic(models)
     sizes = train.groupBy(*keys, "y").agg(F.count(F.lit(1)).alias("n"))
     usual = sizes.groupBy(*keys).agg((-F.max(F.struct("n", (-F.col("y")).alias("y")))["y"]).alias("_usual"))
     # One row per model.
@@ -332,9 +332,7 @@ def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows.withColumn("features", drop_zero_cells("features"))
     train = rows.where(keep_by_hash(sampling.SEED, F.col("row_id"), sampling.TRAIN_FRACTION))
     models = linear.ModelSet(train, KEYS)
-    weights = linear.fit_logistic(models)
-    sums = models.aggregate(weights, "logistic")
-    losses = {k: linear.slot_sum(*sums.get(k, linear._EMPTY), 0) / models.n[k] for k in weights}
+    weights, losses = linear.fit_logistic(models)
     tables = []
     for vec in range(max(models.vectors(k) for k in weights)):
         part = {k: w[vec * models.dim[k] : (vec + 1) * models.dim[k]] for k, w in weights.items() if models.vectors(k) > vec}
