@@ -1,19 +1,14 @@
 """Incrementally maintained tables: current instances and selection statistics.
 
-The current-instance table is stored as Parquet, partitioned into ``bucket``
-folders by a hash of ``row_id``. Applying a batch of delivered versions
-
-1. reads only the buckets the batch touches (partition pruning),
-2. keeps per ``row_id`` the version with the greatest ``loaded_at`` and the
-   set of distinct ``loaded_at`` values seen (so ``n_versions`` stays exact),
-3. writes the merged buckets to a fresh scratch folder, then replaces just
-   those bucket folders (dynamic partition overwrite).
-
-The merge is a maximum and a set union, so it is idempotent and commutative:
-re-applying a batch, or batches in any order, gives the same table. A crash
-between steps leaves each bucket either old or new; re-applying the batch
-repairs it. The same holds for the per-bucket statistics kept beside the
-table, which are recomputed from the merged buckets only.
+Delivered versions are appended to a log, stored as Parquet in ``bucket`` folders
+by a hash of ``row_id``. Nothing in the log is ever replaced: the current table is
+the version with the greatest ``loaded_at`` of each ``row_id``. Versions that the log
+holds already are not appended again, so applying a batch twice, or batches in any
+order, gives the same table. After a crash the log holds all or a part of the last
+batch; applying it again adds what is missing.
+
+Per-bucket statistics are kept beside the log. A batch recomputes those of the
+buckets that it touches, from all versions in them.
 """
 
 from __future__ import annotations
@@ -24,13 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from pickwise.functions.cells import drop_zero_cells
 from pickwise.operators import stats
-from pickwise.operators.instances import INSTANCE_COLUMNS, clean_label
+from pickwise.operators.instances import INSTANCE_COLUMNS, labelled_rows, latest_versions
 from pickwise.session import load_table, output_dir, scratch_dir
 
 BUCKETS = 64
-_PAYLOAD = [c for c in INSTANCE_COLUMNS if c != "row_id"]
 
 
 def bucket_of(row_id: str = "row_id"):
@@ -59,67 +52,43 @@ def _replace_buckets(df: DataFrame, path: str, purpose: str) -> None:
 
 
 def merge_instances(batch: DataFrame, table_path: str) -> list[int]:
-    """Apply a batch of instance versions to the current-instance table.
+    """Append the versions of a batch that the log does not hold yet.
 
-    Returns the buckets that were rewritten.
+    Returns the buckets of the batch, those of known versions included.
     """
     spark = batch.sparkSession
-    incoming = batch.select(
-        "row_id", *_PAYLOAD, F.array("loaded_at").alias("versions")
-    ).withColumn("bucket", bucket_of())
-    incoming = incoming.persist()
+    incoming = batch.select(*INSTANCE_COLUMNS).withColumn("bucket", bucket_of())
     touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
     if not touched:
-        incoming.unpersist()
         return []
-    existing = _read_or_none(spark, table_path)
-    if existing is not None:
-        existing = existing.where(F.col("bucket").isin(touched)).select(
-            "row_id", *_PAYLOAD, "versions", "bucket"
-        )
-        both = incoming.unionByName(existing)
-    else:
-        both = incoming
-    merged = both.groupBy("bucket", "row_id").agg(
-        F.max_by(F.struct(*_PAYLOAD), "loaded_at").alias("_v"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("versions")))).alias("versions"),
-    ).select("row_id", *[F.col(f"_v.{c}").alias(c) for c in _PAYLOAD], "versions", "bucket")
-    _replace_buckets(merged, table_path, "instances-merge")
-    incoming.unpersist()
+    new = incoming.dropDuplicates(["row_id", "loaded_at"])
+    stored = _read_or_none(spark, table_path)
+    if stored is not None:
+        known = stored.where(F.col("bucket").isin(touched)).select("row_id", "loaded_at").alias("known")
+        same = F.col("new.row_id").eqNullSafe(F.col("known.row_id")) & F.col("new.loaded_at").eqNullSafe(F.col("known.loaded_at"))
+        new = new.alias("new").join(known, same, "left_anti")
+    new.write.mode("append").partitionBy("bucket").parquet(table_path)
     return touched
 
 
 def current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged table in the upsert layout (``n_versions`` per row id)."""
-    t = spark.read.parquet(table_path)
-    return t.select(
-        "row_id", "dataset_id", "label", "features", "observed_at", "loaded_at", "source_file",
-        F.size("versions").cast("int").alias("n_versions"),
-    )
+    """The latest version of every row id, with the number of its versions (``n_versions``)."""
+    columns = [c for c in INSTANCE_COLUMNS if c != "row_id"]
+    return latest_versions(spark.read.parquet(table_path), columns, count_versions=True)
 
 
 def bucket_statistics(table: DataFrame, buckets: list[int]) -> DataFrame:
     """Per bucket: class sizes and per-class feature sums of the labelled rows.
 
-    Rows with ``feature_id`` null carry the class size only.
+    Rows with ``feature_id`` null carry the class size only. Every bucket has a row
+    without any values, so that a bucket left without labelled rows is replaced too.
     """
-    rows = (
-        table.where(F.col("bucket").isin(buckets))
-        .withColumn("label", clean_label("label"))
-        .where(F.col("label").isNotNull())
-        .withColumn("features", drop_zero_cells("features"))
-    )
-    sizes = rows.groupBy("bucket", "dataset_id", "label").agg(
-        F.count(F.lit(1)).alias("n_class")
-    ).select(
-        "bucket", "dataset_id", "label", F.lit(None).cast("int").alias("feature_id"), "n_class",
-        F.lit(None).cast("double").alias("value_sum"), F.lit(None).cast("double").alias("sum_sq"),
-    )
-    sums = stats.class_feature_sums(rows, ("bucket", "dataset_id")).select(
-        "bucket", "dataset_id", "label", "feature_id", F.lit(None).cast("bigint").alias("n_class"),
-        "value_sum", "sum_sq",
-    )
-    return sizes.unionByName(sums)
+    current = latest_versions(table.where(F.col("bucket").isin(buckets)))
+    rows = labelled_rows(current).withColumn("bucket", bucket_of())
+    sizes = rows.groupBy("bucket", "dataset_id", "label").agg(F.count(F.lit(1)).alias("n_class"))
+    sums = stats.class_feature_sums(rows, ("bucket", "dataset_id"))
+    empty = table.sparkSession.createDataFrame([(b,) for b in buckets], "bucket int")
+    return sums.unionByName(sizes, allowMissingColumns=True).unionByName(empty, allowMissingColumns=True)
 
 
 def merge_batch(batch: DataFrame, table_path: str, stats_path: str) -> None:
@@ -136,7 +105,7 @@ def totals(spark: SparkSession, stats_path: str) -> DataFrame:
     n_class, value_sum, sum_sq)`` with sum_sq over the whole data set, for
     every class and every feature occurring in the data set."""
     s = spark.read.parquet(stats_path)
-    sizes = s.where(F.col("feature_id").isNull()).groupBy("dataset_id", "label").agg(
+    sizes = s.where(F.col("n_class").isNotNull()).groupBy("dataset_id", "label").agg(
         F.sum("n_class").alias("n_class")
     )
     sums = s.where(F.col("feature_id").isNotNull()).groupBy("dataset_id", "label", "feature_id").agg(
@@ -156,14 +125,13 @@ def scores_from_totals(t: DataFrame) -> DataFrame:
     """First-pick scores from summed statistics (centered response)."""
     cls = t.select("dataset_id", "label", "n_class").distinct()
     responses = stats.responses_from_sizes(cls)
-    multi = responses.where(F.col("n_classes") >= 2).select("dataset_id").distinct()
     sums = t.select("dataset_id", "label", "feature_id", "value_sum", F.lit(0.0).alias("sum_sq"))
     moments = (
         stats.feature_moments(sums, stats.broadcast_if_small(responses))
         .drop("v")
         .join(t.select("dataset_id", "feature_id", F.col("sum_sq").alias("v")).distinct(), ["dataset_id", "feature_id"])
     )
-    return stats.first_scores(moments).join(multi, "dataset_id", "left_semi")
+    return stats.first_scores(moments)
 
 
 # -- jobs over a folder of tables ----------------------------------------------------------

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickwise.operators import selection as sel
-from pickwise.operators.instances import labelled_rows
+from pickwise.operators.instances import labelled_rows, latest_versions
 from pickwise.plans import incremental
 from pickwise.sources import dense, libsvm
 
@@ -110,7 +110,7 @@ def maintain_statistics(
 def class_counts(spark: SparkSession, stats: str) -> DataFrame:
     """Class sizes from the maintained statistics."""
     s = spark.read.parquet(stats)
-    return s.where(F.col("feature_id").isNull()).groupBy("dataset_id", "label").agg(
+    return s.where(F.col("n_class").isNotNull()).groupBy("dataset_id", "label").agg(
         F.sum("n_class").alias("n_class")
     )
 
@@ -130,9 +130,8 @@ def refresh_selection(spark: SparkSession, table: str, selection: str, dataset_i
     if not dataset_ids:
         return
     current = (
-        spark.read.parquet(table)
+        latest_versions(spark.read.parquet(table))
         .where(F.col("dataset_id").isin(list(dataset_ids)))
-        .select("row_id", "dataset_id", "label", "features")
     )
     picks = sel.forward_select(labelled_rows(current), k=k)
     markers = spark.createDataFrame([(int(d),) for d in dataset_ids], T.StructType([T.StructField("dataset_id", T.IntegerType())]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from pickwise.operators.instances import INSTANCE_COLUMNS, latest_versions
 from pickwise.plans import incremental
 from pickwise.plans.common import instances, labelled
 from pickwise.session import scratch_dir
+from pickwise.streaming import jobs
 
 
 def test_upsert_equals_latest_versions(spark, small_tables):
@@ -61,3 +63,25 @@ def test_statistics_equal_full_recomputation(spark, small_tables):
         assert r["n_class"] == n
         assert math.isclose(r["value_sum"], vs, rel_tol=1e-9, abs_tol=1e-9)
         assert math.isclose(r["sum_sq"], s, rel_tol=1e-9)
+
+
+def test_corrections_and_single_classes(spark):
+    schema = (
+        "row_id string, dataset_id int, label string, features array<struct<feature_id:int,value:double>>, "
+        "observed_at timestamp, loaded_at timestamp, source_file string"
+    )
+
+    def version(row_id, dataset_id, label, day, cells=((1, 2.0),)):
+        return row_id, dataset_id, label, list(cells), None, datetime(2024, 1, day), "made up"
+
+    table, sums = scratch_dir(spark, "table"), scratch_dir(spark, "sums")
+    first = spark.createDataFrame([version("a", 1, "x", 1), version("b", 1, "y", 1), version("c", 2, "only", 1)], schema)
+    incremental.merge_batch(first, table, sums)
+    assert {r["dataset_id"] for r in incremental.scores_from_totals(incremental.totals(spark, sums)).collect()} == {1, 2}
+    # The only row of its bucket loses its label; the batch comes twice.
+    correction = spark.createDataFrame([version("a", 1, None, 2)], schema)
+    for _ in range(2):
+        incremental.merge_batch(correction, table, sums)
+    assert sorted(tuple(r) for r in jobs.class_counts(spark, sums).collect()) == [(1, "y", 1), (2, "only", 1)]
+    assert {r["row_id"]: r["n_versions"] for r in incremental.current_table(spark, table).collect()} == {"a": 2, "b": 1, "c": 1}
+    assert spark.read.parquet(table).count() == 4
