@@ -175,6 +175,22 @@ def test_page_texts(spark):
     assert found == {i: f"T {i}\nText & more of {i}\nEnd." for i in range(5)} | {9: "", 10: "alone"}
 
 
+def page_texts_of(spark, pages: list[str | None]) -> list[str]:
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    found = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def test_page_text_from_all_places(spark):
+    """A headline, a long and a short section and a table outside the largest element belong to the article."""
+    page = (
+        "<body><div><p>Our motto</div><article><h1>Title {0}</h1><div class=body><p>{1}<p>Last words.</div><section><h2>Notes</h2><p>Note {0}"
+        "</section><table><tr><td>Height<td>{0} m</table></article></body>"
+    )
+    found = page_texts_of(spark, [page.format(w, f"{w} long text " * 9) for w in WORDS])
+    assert found == ["\n".join([f"Title {w}", (f"{w} long text " * 9).strip(), "Last words.", "Notes", f"Note {w}", "Height", f"{w} m"]) for w in WORDS]
+
+
 def test_near_copies_among_texts_with_a_common_passage(spark):
     """Most buckets hold many texts that are not similar, among them pairs that are. All texts are made up."""
     rng = random.Random(8)
