@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import html
 import re
 from dataclasses import dataclass, field
@@ -17,9 +18,14 @@ SIBLINGS = {t: g for g in (("li",), ("dt", "dd"), ("tr",), ("td", "th")) for t i
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("html body div article main section table tbody tr td center".split())
 SIDE_ELEMENTS = frozenset("nav header footer aside form menu dialog".split())
+# Elements that hold the main text, whatever their names say.
+MAIN_ELEMENTS = frozenset("html body main article".split())
+# Parts of a page: a form around them holds the page, not input fields.
+PAGE_PARTS = frozenset("main article h1 nav header footer".split())
+# Whole names only: "has-sidebar" or "comments-open" describe what an element holds, not what it is.
 SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|newsletter|subscribe|sidebar|menu|nav\w*"
-    r"|breadcrumbs?|footer|header|comments?|replies|related|share|social|popup|modal)(?:$|[\s_-])",
+    r"(?:site[_-]|global[_-])?(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|newsletter|subscribe|sidebar|menu"
+    r"|nav\w*|breadcrumbs?|footer|header|comments?|replies|related|share|social|popup|modal)",
     re.IGNORECASE,
 )
 TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
@@ -38,6 +44,15 @@ class Node:
     children: list[Node] = field(default_factory=list)
 
 
+@functools.lru_cache(10_000)
+def _beside(tag: str, names: str, inside: bool) -> bool:
+    """Whether an element stands beside the main text; ``inside`` an article a header holds its headline."""
+    if tag in MAIN_ELEMENTS:
+        return False
+    kinds = [n.lower() for n in names.split() if SIDE_NAMES.fullmatch(n)] + [tag] * (tag in SIDE_ELEMENTS)
+    return any(not (inside and k == "header") for k in kinds)
+
+
 def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The page's root and its blocks of text in page order, each with the element that holds it.
 
@@ -87,7 +102,11 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
         if tag in SIBLINGS and SIBLINGS[tag] == SIBLINGS.get(stack[-1].tag):
             stack.pop()
         names = " ".join(filter(None, (x for n in NAMES.findall(m[3]) for x in n))) if m[3] else ""
-        node = Node(f"{tag} {names}", tag, tag in SIDE_ELEMENTS or bool(names and SIDE_NAMES.search(names)), count)
+        inside = any(n.tag in ("main", "article") for n in stack)
+        if tag in PAGE_PARTS:
+            for around in stack:
+                around.side = around.side and around.tag != "form"
+        node = Node(f"{tag} {names}", tag, _beside(tag, names, inside), count)
         count += 1
         stack[-1].children.append(node)
         if tag != "hr":

@@ -191,6 +191,17 @@ def test_page_text_from_all_places(spark):
     assert found == ["\n".join([f"Title {w}", (f"{w} long text " * 9).strip(), "Last words.", "Notes", f"Note {w}", "Height", f"{w} m"]) for w in WORDS]
 
 
+def test_names_of_elements_that_hold_the_article():
+    for page in (
+        "<body class='has-sidebar'><p>Text",
+        "<main class='no-sidebar menu'><p>Text",
+        "<article class='post comments-open'><header><h1>Text</h1></header></article>",
+        "<div class='with-menu'><p>Text</div><div class='wide sidebar'>Links</div>",
+        "<form id=page><h1>Text</h1></form><form>Name <input></form>",
+    ):
+        assert page_text.article(page, None, frozenset()) == "Text"
+
+
 def test_near_copies_among_texts_with_a_common_passage(spark):
     """Most buckets hold many texts that are not similar, among them pairs that are. All texts are made up."""
     rng = random.Random(8)
