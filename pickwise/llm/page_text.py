@@ -10,6 +10,7 @@ or name (menus, footers, forms, adverts, comments) are never part of it.
 from __future__ import annotations
 
 import functools
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -28,6 +29,8 @@ BROADCAST_HOSTS = 2_000
 COPY_SHARE = 0.7
 # A build of fewer of a host's pages than this is aligned with the host's most common build.
 BUILD_SHARE = 0.05
+# Levels of the tree that tell builds apart: html, body and three more.
+UPPER_LEVELS = 5
 TABLE_PARTS = frozenset("table tbody tr".split())
 
 
@@ -52,8 +55,15 @@ def own_places(root: Node) -> dict[int, tuple[Node, int]]:
 
 
 def build_of(page: str) -> int | None:
-    """All pages of a host count as one build."""
-    return 0
+    """A hash of the containers in the upper tree, equal for pages of one build; None for a page without text."""
+    root, blocks = parse(page)
+    if not blocks:
+        return None
+    labels, level = set(), [root]
+    for _ in range(UPPER_LEVELS):
+        level = [c for n in level if n.tag != "article" for c in n.children if c.tag in CONTAINERS and not c.side]
+        labels.update(c.label for c in level if c.children)
+    return zlib.crc32("\n".join(sorted(labels)).encode())
 
 
 @functools.lru_cache(256)

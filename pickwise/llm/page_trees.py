@@ -30,6 +30,7 @@ SIDE_NAMES = re.compile(
 )
 TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+DIGITS = re.compile(r"\d+")
 
 
 @dataclass(slots=True)
@@ -106,7 +107,9 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
         if tag in PAGE_PARTS:
             for around in stack:
                 around.side = around.side and around.tag != "form"
-        node = Node(f"{tag} {names}", tag, _beside(tag, names, inside), count)
+        # Names of single pages, such as "post-17", and states of the main elements do not tell elements apart.
+        label = tag if tag in MAIN_ELEMENTS else f"{tag} {DIGITS.sub('', names)}"
+        node = Node(label, tag, _beside(tag, names, inside), count)
         count += 1
         stack[-1].children.append(node)
         if tag != "hr":

@@ -202,6 +202,20 @@ def test_names_of_elements_that_hold_the_article():
         assert page_text.article(page, None, frozenset()) == "Text"
 
 
+def test_page_text_of_several_builds(spark):
+    """Lists, empty pages and articles of one host, with whichever page drawn as the example."""
+    top = "<body><div><p>Our motto</div>"
+    article = top + "<article id=post-{0}><h1>Title {0}</h1><p>Text of page {0}, {1}</article><div class=box><p>About the author</div>"
+    listing = top + "<div class=list><p>Entries {0}<p>{1}</div>"
+    for shift in range(3):
+        pages, wanted = [None, ""], ["", ""]
+        for i in range(shift, shift + 4):
+            word = WORDS[i] * 9
+            pages += [article.format(i, word), listing.format(i, word)]
+            wanted += [f"Title {i}\nText of page {i}, {word}", f"Entries {i}\n{word}"]
+        assert page_texts_of(spark, pages) == wanted
+
+
 def test_near_copies_among_texts_with_a_common_passage(spark):
     """Most buckets hold many texts that are not similar, among them pairs that are. All texts are made up."""
     rng = random.Random(8)
