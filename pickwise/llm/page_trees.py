@@ -12,7 +12,7 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-SKIPPED = frozenset("script style noscript template svg iframe object select textarea button title head".split())
+SKIPPED = frozenset("script style noscript template svg iframe object select textarea button title".split())
 # Elements that end where the next of the same group starts.
 SIBLINGS = {t: g for g in (("li",), ("dt", "dd"), ("tr",), ("td", "th")) for t in g}
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
@@ -30,6 +30,7 @@ SIDE_NAMES = re.compile(
 )
 TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+
 DIGITS = re.compile(r"\d+")
 
 
@@ -54,6 +55,18 @@ def _beside(tag: str, names: str, inside: bool) -> bool:
     return any(not (inside and k == "header") for k in kinds)
 
 
+def _end_of(tag: str, page: str, at: int) -> int:
+    """Where a skipped element ends whose content starts at ``at``.
+
+    Its content is not read as tags. Script and style without an end tag reach to
+    the end of the page; of other elements without one only the start tag is skipped.
+    """
+    end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE).search(page, at)
+    if end:
+        return end.end()
+    return len(page) if tag in ("script", "style") else at
+
+
 def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The page's root and its blocks of text in page order, each with the element that holds it.
 
@@ -61,7 +74,7 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     """
     root = Node("", "", False, 0)
     stack, blocks, words = [root], [], []
-    count, at, skip = 1, 0, None
+    count, at = 1, 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(words)).split())
@@ -70,22 +83,15 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
             stack[-1].texts.append(text)
             blocks.append((stack[-1], text))
 
-    for m in TAG.finditer(page):
-        if m.start() < at:
-            continue
-        if skip is None:
-            words.append(page[at : m.start()])
+    while m := TAG.search(page, at):
+        words.append(page[at : m.start()])
         at = m.end()
         if m[2] is None:
             continue
         tag = m[2].lower()
-        if skip is not None:
-            skip = None if m[1] and tag == skip else skip
-            continue
         if tag in SKIPPED:
             if not m[1] and not m[3].endswith("/"):
-                # Script and style hold no elements: only their own end counts.
-                skip = tag
+                at = _end_of(tag, page, at)
             continue
         if tag == "br":
             words.append(" ")
@@ -114,8 +120,7 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
         stack[-1].children.append(node)
         if tag != "hr":
             stack.append(node)
-    if skip is None:
-        words.append(page[at:])
+    words.append(page[at:])
     close()
     return root, blocks
 

@@ -216,6 +216,17 @@ def test_page_text_of_several_builds(spark):
         assert page_texts_of(spark, pages) == wanted
 
 
+def test_skipped_elements_end_where_they_should():
+    for page in (
+        "<script>for(i=0;i<n;i++){f(i)}</script><p>Text",
+        "<script>s = '<!--'</script><p>Text<script>g()</script>",
+        "<head><title>Name</title><meta charset=utf-8><body><p>Text",
+        "<head><title>Name</title><p>Text",
+        "<button>Text",
+    ):
+        assert page_text.article(page, None, frozenset()) == "Text"
+
+
 def test_near_copies_among_texts_with_a_common_passage(spark):
     """Most buckets hold many texts that are not similar, among them pairs that are. All texts are made up."""
     rng = random.Random(8)
