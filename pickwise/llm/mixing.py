@@ -121,12 +121,11 @@ def source_plan(sized: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
 
 
 def fill_gaps(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    """Give each source the largest of its further documents that still fits into its gap."""
+    """Give each source the further document that brings it nearest to its budget, if any does."""
     further = sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
     further = further.where((F.col("key") > F.col("cut_key")) & ~F.array_contains("more_keys", F.col("key")))
     miss = F.abs(F.col("size") - F.col("gap"))
-    fits = (F.col("size") > 0) & (F.col("size") <= F.col("gap") + F.col("target") * CLOSE_ENOUGH)
-    best = further.where(fits & (miss < F.col("gap"))).groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "key", "size")).alias("best"))
+    best = further.where(miss < F.col("gap")).groupBy("source").agg(F.min(F.struct(miss.alias("miss"), "key", "size")).alias("best"))
     found = plan.join(best, F.col("source").eqNullSafe(F.col("of")), "left")
     more = F.when(F.col("best").isNull(), F.col("more_keys")).otherwise(F.array_append("more_keys", F.col("best.key")))
     return found.select(

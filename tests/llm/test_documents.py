@@ -116,6 +116,14 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_a_document_that_is_nearer_than_none(spark):
+    """The budgets are 900 and 1,800 words; the first source has only one document."""
+    rows = [(0, "word " * 1000, "a")] + [(i, "word " * 100, "b") for i in range(1, 18)]
+    taken = by_id(mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert taken[0]["target"] == 900
+    assert taken[0]["taken"] == 1000
+
+
 def test_secrets(spark):
     # Made up for the test.
     texts = ["token=abcdefgh1234 x", "AKIA" + "B2" * 8, "é deadbeefdeadbeef0", "password: short", None, "Api_Key = 'aaaaaaaaaaaaa'"]
