@@ -23,6 +23,11 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def readable(text: Column) -> Column:
+    """Whether a text holds letters; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], Network] | None:
     """Languages and a network fitted to about ``per_language`` labelled documents of each.
 
@@ -67,10 +72,9 @@ def predict(docs: DataFrame, model: tuple[list[str], Network] | None) -> DataFra
             columns["score"] = np.clip(shares[np.arange(len(best)), best].astype(np.float64), 0, 1)
             yield pa.RecordBatch.from_pydict(columns)
 
-    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if network is None:
         return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    given = docs.select(F.col("text").alias("__text"), readable.alias("__readable"), *kept)
+    given = docs.select(F.col("text").alias("__text"), readable(F.col("text")).alias("__readable"), *kept)
     schema = given.drop("__text").schema.add("lang_pred", "string").add("score", "double")
     known = F.col("__readable")
     return given.mapInArrow(run, schema).select(
@@ -82,7 +86,7 @@ def predict(docs: DataFrame, model: tuple[list[str], Network] | None) -> DataFra
 
 def keep_known(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is in some language; the others are null or hold no letters."""
-    return predict(docs, fit(docs)).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return docs.where(readable(F.col("text")))
 
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:

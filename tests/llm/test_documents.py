@@ -170,6 +170,11 @@ def test_languages_without_labels_or_letters(spark):
     assert {r["lang_pred"] for r in language_id.predict(docs, language_id.fit(docs)).collect()} == {"und"}
 
 
+def test_unlabelled_texts_are_kept(spark):
+    docs = spark.createDataFrame([(1, "words", None), (2, None, None), (3, "12 + 3", None)], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in language_id.keep_known(docs).collect()] == [(1, "words", None)]
+
+
 def test_held_out_languages(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet")
     found = language_id.predict(docs, language_id.fit(docs)).where(language_id.held_out(F.col("doc_id")))
