@@ -14,7 +14,7 @@ from pickwise.session import cut_lineage, load_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: null texts and those without letters."""
+    """Drop documents in no language (null texts and those without letters); fill in missing languages."""
     return language_id.keep_known(docs)
 
 

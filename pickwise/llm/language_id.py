@@ -85,8 +85,15 @@ def predict(docs: DataFrame, model: tuple[list[str], Network] | None) -> DataFra
 
 
 def keep_known(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language; the others are null or hold no letters."""
-    return docs.where(readable(F.col("text")))
+    """The rows of ``docs`` whose text is in some language; the others are null or hold no letters.
+
+    Where ``lang`` is null it becomes the predicted language, if there was anything to learn from.
+    """
+    known = docs.where(readable(F.col("text")))
+    model = fit(known)
+    if model is None:
+        return known
+    return predict(known, model).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -175,6 +175,12 @@ def test_unlabelled_texts_are_kept(spark):
     assert [tuple(r) for r in language_id.keep_known(docs).collect()] == [(1, "words", None)]
 
 
+def test_missing_languages_are_filled_in(spark):
+    rows = [(i, "some words", None if i % 4 == 0 else "en") for i in range(40)]
+    kept = language_id.keep_known(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert sorted(tuple(r) for r in kept) == [(i, "some words", "en") for i in range(40)]
+
+
 def test_held_out_languages(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet")
     found = language_id.predict(docs, language_id.fit(docs)).where(language_id.held_out(F.col("doc_id")))
