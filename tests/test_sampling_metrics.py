@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from fixtures import rows_frame
@@ -81,3 +82,25 @@ def test_accuracy_counts_repeats_once(spark):
     r = metrics.accuracy(df).collect()[0]
     assert (r["n"], r["n_correct"]) == (6, 4)
     assert math.isclose(r["accuracy"], 4 / 6)
+
+
+def test_curve_areas_of_many_distinct_scores(spark):
+    """Enough scores that range borders are sampled; compared with the rank formula."""
+    rows = spark.range(200_000).select(
+        (F.col("id") % 2).cast("int").alias("run_id"),
+        F.col("id").alias("row_id"),
+        (F.xxhash64("id") / 2.0**63 + (F.col("id") % 3 == 0).cast("double") / 3).alias("score"),
+        (F.col("id") % 3 == 0).cast("int").alias("y"),
+    )
+    values = rows.toPandas()
+    for found in metrics.curve_areas(rows).collect():
+        run = values[values["run_id"] == found["run_id"]].sort_values("score", ascending=False)
+        positive = run["y"].to_numpy() == 1
+        n_pos, n_neg = positive.sum(), (~positive).sum()
+        ranks = run["score"].rank().to_numpy()
+        area = (ranks[positive].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
+        assert math.isclose(found["auroc"], area, abs_tol=1e-9)
+        hits = np.cumsum(positive)
+        precision = hits / np.arange(1, len(run) + 1)
+        before = np.concatenate([precision[:1], precision[:-1]])
+        assert math.isclose(found["aupr"], ((precision + before) / 2)[positive].sum() / n_pos, abs_tol=1e-9)
