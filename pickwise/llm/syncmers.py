@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-K = 32
+K = 37
 S = 6
 # How far apart (in bytes) an anchor may stand in two texts and still match.
 REACH = 1024
@@ -26,6 +26,7 @@ REACH = 1024
 PIECE = 8192
 
 POSITION_BITS = 31
+POSITION = (1 << POSITION_BITS) - 1
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -33,18 +34,24 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _hash(data: Column, at: Column, length: int) -> Column:
-    return F.xxhash64(F.substring(data, at + 1, F.lit(length)))
+def as_bytes(text: Column) -> Column:
+    return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def _ahead(values: Column, by: int) -> Column:
-    """The array without its first ``by`` elements."""
-    return F.slice(values, by + 1, F.greatest(F.size(values) - by, F.lit(0)))
+def _entry(data: Column, at: Column, length: int) -> Column:
+    """Hash (upper 33 bits) and position (lower 31 bits) of a substring as one number."""
+    return F.xxhash64(F.substring(data, at + 1, F.lit(length))).bitwiseAND(F.lit(~POSITION)).bitwiseOR(at)
+
+
+def _position(entry: Column) -> Column:
+    return entry.bitwiseAND(F.lit(POSITION))
 
 
 def _less_of_pairs(by: int) -> Callable[[Column], Column]:
     """At every place the lesser of its value and the one ``by`` places on."""
-    return lambda values: F.zip_with(values, _ahead(values, by), lambda x, y: F.least(x, y))
+    return lambda values: F.zip_with(
+        values, F.slice(values, by + 1, F.greatest(F.size(values) - by, F.lit(0))), lambda x, y: F.least(x, y)
+    )
 
 
 def least_ahead(values: Column, places: int) -> Column:
@@ -57,17 +64,11 @@ def least_ahead(values: Column, places: int) -> Column:
     return least
 
 
-def _anchor(data: Column, at: Column, length: int) -> Column:
-    """Hash (upper bits) and position (lower 31 bits) of a substring as one positive number."""
-    return F.shiftleft(F.shiftrightunsigned(_hash(data, at, length), POSITION_BITS + 2), POSITION_BITS).bitwiseOR(at.cast("long"))
-
+def closed_syncmers(data: Column, k: int = K, s: int = S) -> Column:
+    """The closed syncmers of ``data`` (binary) in order, as ``array<long>`` of hash and position.
 
-def anchors(text: Column, k: int = K, s: int = S) -> Column:
-    """Anchors of a text in order, as ``array<long>``.
-
-    A text of fewer than ``2k - s`` bytes may hold no closed syncmer; all its
-    inner substrings are its anchors. An empty or null text has none. Texts may
-    be up to 2 GB long: inner substrings are held for one piece at a time.
+    Of equal inner substrings the first counts as the least. Inner substrings
+    are held for one piece of a long text at a time.
     """
     places = k - s + 1
 
@@ -75,24 +76,59 @@ def anchors(text: Column, k: int = K, s: int = S) -> Column:
         n = F.octet_length(data)
 
         def of_piece(start: Column) -> Column:
-            last = F.least(start + PIECE, n - k + 1) - 1
-            inner = F.transform(F.sequence(start, last + places - 1), lambda at: _hash(data, at, s))
+            return let(F.substring(data, start + 1, F.lit(PIECE + k - 1)), lambda piece: within(piece, start))
 
-            def closed(h: Column) -> Column:
-                at_edge = F.zip_with(least_ahead(h, places), _less_of_pairs(places - 1)(h), lambda x, y: x == y)
-                starts = F.zip_with(F.sequence(start, last), at_edge, lambda at, edge: F.when(edge, at))
-                return F.transform(F.filter(starts, lambda at: at.isNotNull()), lambda at: _anchor(data, at, k))
+        pieces = F.transform(F.sequence(F.lit(0), n - k, F.lit(PIECE)), of_piece)
+        return F.when(n < k, F.array().cast("array<long>")).otherwise(F.flatten(pieces))
 
-            return let(inner, closed)
+    def within(piece: Column, start: Column) -> Column:
+        size = F.octet_length(piece)
+        inner = F.transform(F.sequence(F.lit(0), size - s), lambda at: _entry(piece, at, s))
 
-        every = F.transform(F.sequence(F.lit(0), F.greatest(n - s, F.lit(0))), lambda at: _anchor(data, at, s))
-        return (
-            F.when(n == 0, F.array().cast("array<long>"))
-            .when(n < 2 * k - s, every)
-            .otherwise(F.flatten(F.transform(F.sequence(F.lit(0), n - k, F.lit(PIECE)), of_piece)))
-        )
+        def closed(least: Column) -> Column:
+            # The least one stands 0 to places - 1 bytes on; only these two leave no remainder.
+            return F.filter(F.sequence(F.lit(0), size - k), lambda at: (_position(F.get(least, at)) - at) % (places - 1) == 0)
 
-    return let(F.coalesce(text, F.lit("")).cast("binary"), of_bytes)
+        return F.transform(let(least_ahead(inner, places), closed), lambda at: _entry(piece, at, k) + start)
+
+    return let(data, of_bytes)
+
+
+def joined(a: Column, in_a: Column, b: Column, in_b: Column, k: int = K, s: int = S) -> Column:
+    """Closed syncmers of ``a`` followed by ``b`` (both binary), without reading them again.
+
+    ``in_a`` and ``in_b`` are those of texts that start with ``a`` and ``b``.
+    Only the k-mers across the seam are new.
+    """
+
+    def inside(found: Column, data: Column) -> Column:
+        return let(F.octet_length(data) - k, lambda last: F.filter(found, lambda x: _position(x) <= last))
+
+    n = F.octet_length(a)
+    before = F.least(n, F.lit(k - 1))
+    seam = F.concat(F.substring(a, n - before + 1, before), F.substring(b, F.lit(1), F.lit(k - 1)))
+    at_seam = let(n - before, lambda by: F.transform(closed_syncmers(seam, k, s), lambda x: x + by))
+    return F.concat(inside(in_a, a), at_seam, let(n, lambda by: F.transform(inside(in_b, b), lambda x: x + by)))
+
+
+def anchors(text: Column, k: int = K, s: int = S, found: Column | None = None) -> Column:
+    """Anchors of a text in order, as ``array<long>``: its closed syncmers (``found``, where they are known).
+
+    A text of fewer than ``2k - s`` bytes may hold none; all its inner
+    substrings are its anchors. An empty or null text has none. Texts are read
+    whole, up to 2 GB.
+    """
+
+    def every(data: Column) -> Column:
+        last = F.greatest(F.octet_length(data) - s, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), lambda at: _entry(data, at, s))
+
+    n = F.octet_length(F.coalesce(text, F.lit("")))
+    return (
+        F.when(n == 0, F.array().cast("array<long>"))
+        .when(n < 2 * k - s, let(as_bytes(text), every))
+        .otherwise(closed_syncmers(as_bytes(text), k, s) if found is None else found)
+    )
 
 
 def fingerprint(found: Column) -> Column:
@@ -105,14 +141,12 @@ def likeness(a: Column, b: Column, reach: int = REACH) -> Column:
 
     Equal texts have 1, two texts without anchors included.
     """
-    low = (1 << POSITION_BITS) - 1
-
     def marked(found: Column, side: int) -> Column:
         return F.transform(found, lambda x: F.shiftleft(x, 1).bitwiseOR(F.lit(side)))
 
     def matches(x: Column, y: Column) -> Column:
         same = F.shiftright(x, POSITION_BITS + 1) == F.shiftright(y, POSITION_BITS + 1)
-        apart = F.shiftright(y, 1).bitwiseAND(F.lit(low)) - F.shiftright(x, 1).bitwiseAND(F.lit(low))
+        apart = _position(F.shiftright(y, 1)) - _position(F.shiftright(x, 1))
         return same & (x.bitwiseAND(F.lit(1)) != y.bitwiseAND(F.lit(1))) & (apart <= reach)
 
     def share(order: Column) -> Column:

@@ -120,27 +120,35 @@ def plain_anchors(text: str | None, k: int, s: int) -> list[tuple[int, int]]:
     data = (text or "").encode()
 
     def digest(at: int, length: int) -> int:
-        return xxhash.xxh64_intdigest(data[at : at + length], seed=42)
-
-    def signed(at: int) -> int:
-        return (digest(at, s) + 2**63) % 2**64
+        unsigned = xxhash.xxh64_intdigest(data[at : at + length], seed=42)
+        return (unsigned - 2**64 if unsigned >= 2**63 else unsigned) >> 31
 
     if len(data) < 2 * k - s:
-        return [(digest(i, s) >> 33, i) for i in range(max(len(data) - s, 0) + 1)] if data else []
+        return [(digest(i, s), i) for i in range(max(len(data) - s, 0) + 1)] if data else []
     out = []
     for i in range(len(data) - k + 1):
-        inner = [signed(i + j) for j in range(k - s + 1)]
-        if min(inner) in (inner[0], inner[-1]):
-            out.append((digest(i, k) >> 33, i))
+        inner = [digest(i + j, s) for j in range(k - s + 1)]
+        if inner.index(min(inner)) in (0, k - s):
+            out.append((digest(i, k), i))
     return out
 
 
-@pytest.mark.parametrize("k,s", [(32, 6), (12, 4)])
+@pytest.mark.parametrize("k,s", [(37, 6), (12, 4)])
 def test_anchors_are_the_closed_syncmers(docs, k, s):
     for row in docs.select("text", syncmers.anchors(F.col("text"), k, s).alias("found")).collect():
         assert [(a >> 31, a & (2**31 - 1)) for a in row["found"]] == plain_anchors(row["text"], k, s)
 
 
+def test_joined_texts_need_only_their_seam(docs):
+    a, b = F.col("text"), F.concat(F.lit("ä new start "), F.reverse("text"))
+    pairs = docs.where("text is not null").select(a.alias("a"), b.alias("b"), F.substring(a, 1, 60).alias("head"))
+    syncmers_of = {c: syncmers.closed_syncmers(F.col(c).cast("binary")) for c in ("a", "b")}
+    join = syncmers.joined(F.col("b").cast("binary"), syncmers_of["b"], F.col("head").cast("binary"), syncmers_of["a"])
+    whole = F.concat("b", "head")
+    rows = pairs.select(join.alias("got"), syncmers.closed_syncmers(whole.cast("binary")).alias("want")).collect()
+    assert rows and all(r["got"] == r["want"] for r in rows)
+
+
 def test_likeness_counts_anchors_at_about_the_same_place(spark):
     rng = random.Random(8)
     text = " ".join(f"w{rng.randint(0, 9999)}" for _ in range(400))
