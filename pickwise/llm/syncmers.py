@@ -23,7 +23,7 @@ S = 6
 # How far apart (in bytes) an anchor may stand in two texts and still match.
 REACH = 1024
 # Bytes whose inner substrings are held at a time.
-PIECE = 8192
+PIECE = 1024
 
 POSITION_BITS = 31
 POSITION = (1 << POSITION_BITS) - 1
@@ -142,19 +142,19 @@ def likeness(a: Column, b: Column, reach: int = REACH) -> Column:
     Equal texts have 1, two texts without anchors included.
     """
     def marked(found: Column, side: int) -> Column:
-        return F.transform(found, lambda x: F.shiftleft(x, 1).bitwiseOR(F.lit(side)))
+        # 31 bits of the hash, the position and the side, as a positive number.
+        return F.transform(found, lambda x: F.shiftleft(x.bitwiseAND(F.lit((1 << 62) - 1)), 1) + side)
 
-    def matches(x: Column, y: Column) -> Column:
-        same = F.shiftright(x, POSITION_BITS + 1) == F.shiftright(y, POSITION_BITS + 1)
-        apart = _position(F.shiftright(y, 1)) - _position(F.shiftright(x, 1))
-        return same & (x.bitwiseAND(F.lit(1)) != y.bitwiseAND(F.lit(1))) & (apart <= reach)
+    def matched(gap: Column) -> Column:
+        # An odd gap lies between two sides, a small one between equal hashes.
+        return (gap <= 2 * reach + 1) & (gap % 2 == 1)
 
     def share(order: Column) -> Column:
         # Equal anchors are neighbours now, the nearest ones first.
         held = F.filter(
             order,
-            lambda x, i: F.coalesce(matches(F.get(order, i - 1), x), F.lit(False))
-            | F.coalesce(matches(x, F.get(order, i + 1)), F.lit(False)),
+            lambda x, i: F.coalesce(matched(x - F.get(order, i - 1)), F.lit(False))
+            | F.coalesce(matched(F.get(order, i + 1) - x), F.lit(False)),
         )
         return F.when(F.size(order) == 0, F.lit(1.0)).otherwise(F.size(held) / F.size(order))
 
