@@ -56,7 +56,7 @@ TIE_DECIMALS = 12
 STORE_EVERY = 4
 
 
-def _picks_schema(rows: DataFrame, keys: Sequence[str]) -> T.StructType:
+def picks_schema(rows: DataFrame, keys: Sequence[str]) -> T.StructType:
     fields = [rows.schema[k] for k in keys]
     return T.StructType(
         [T.StructField(f.name, f.dataType) for f in fields]
@@ -184,13 +184,14 @@ def _pivot_frames(spark: SparkSession, winners, keys, key_schema):
     return spark.createDataFrame(data, pivot_schema)
 
 
-def pivot_step(rows, state, winners, keys, store: bool = True):
+def pivot_step(rows, state, winners, keys, store: bool = True, gram_of=gram_column):
     """Apply one pick per problem (``winners`` rows with keys, feature_id, w, g, u)
-    and return the new state: stored as Parquet when ``store``, else cached."""
+    and return the new state: stored as Parquet when ``store``, else cached.
+    ``gram_of`` computes the new Gram columns."""
     spark = rows.sparkSession
-    key_schema = [rows.schema[kname] for kname in keys]
+    key_schema = [state.schema[kname] for kname in keys]
     pivot_info = _pivot_frames(spark, winners, keys, key_schema)
-    gram = gram_column(rows, pivot_info.select(*keys, "pivot_id"), keys)
+    gram = gram_of(rows, pivot_info.select(*keys, "pivot_id"), keys)
     new = advance_state(state, gram, pivot_info, keys)
     return cut_lineage(new) if store else new.persist()
 
@@ -203,18 +204,24 @@ def run_selection(
     start_step: int = 1,
     on_step=None,
     update_after_last: bool = False,
+    accept=None,
+    gram_of=gram_column,
 ):
     """Drive the loop from ``start_step`` to ``k``.
 
     Returns ``(picks, state)``: the pick tuples and the last stored state.
     ``on_step(step, state, picks_of_step)`` is called after each step is stored,
     for resumable runs. With ``update_after_last`` the state is also advanced
-    past the final pick (needed to report what the final set reproduces).
+    past the final pick (needed to report what the final set reproduces). A
+    problem ends when ``accept`` (if given) turns its winner down: its state stays
+    as it is, so the same winner would come up again.
     """
     picks = []
     previous = None
     for step in range(start_step, k + 1):
         winners = best_per_problem(eligible_scores(state, keys), keys).collect()
+        if accept is not None:
+            winners = [w for w in winners if accept(w)]
         if previous is not None:
             previous.unpersist()
             previous = None
@@ -229,7 +236,7 @@ def run_selection(
             store = on_step is not None or step % STORE_EVERY == 0
             if state.is_cached:
                 previous = state
-            state = pivot_step(rows, state, winners, keys, store)
+            state = pivot_step(rows, state, winners, keys, store, gram_of)
             if on_step is not None:
                 on_step(step, state, step_picks)
         elif on_step is not None:
@@ -274,7 +281,7 @@ def forward_select(
         last.unpersist()
     finally:
         rows.unpersist()
-    return rows.sparkSession.createDataFrame(picks, _picks_schema(rows, keys))
+    return rows.sparkSession.createDataFrame(picks, picks_schema(rows, keys))
 
 
 def forward_select_resumable(
@@ -295,7 +302,7 @@ def forward_select_resumable(
         raise ValueError("k must be at least 1")
     keys = list(keys)
     spark = rows.sparkSession
-    schema = _picks_schema(rows, keys)
+    schema = picks_schema(rows, keys)
     picks_path, state_path = f"{state_dir}/picks", f"{state_dir}/state"
     rows = rows.select(*keys, "label", "features").persist()
 

@@ -124,7 +124,7 @@ def class_feature_sums(rows: DataFrame, keys: Sequence[str] = ("dataset_id",)) -
     )
 
 
-def _sum_arrays(parts: Column) -> Column:
+def sum_arrays(parts: Column) -> Column:
     """Element-wise sum of a non-empty list of equally long double arrays."""
     return F.aggregate(
         parts,
@@ -137,9 +137,11 @@ def feature_moments(
     class_sums: DataFrame,
     responses: DataFrame,
     keys: Sequence[str] = ("dataset_id",),
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Per ``(keys, feature_id)``: ``E`` = response products as an array in
-    response-column order, and ``v`` = the sum of squares.
+    """Per ``(keys, extra, feature_id)``: ``E`` = response products as an array in
+    response-column order, and ``v`` = the sum of squares. ``extra`` names columns
+    of ``class_sums`` alone, such as a fold.
 
     ``E_j = sum_c response_c * M_cj``; classes where the feature never occurs
     contribute nothing to the sum, yet ``E_cj`` itself may be non-zero, which this
@@ -149,14 +151,15 @@ def feature_moments(
         responses.select(*keys, "label", "response"), [*keys, "label"]
     ).select(
         *keys,
+        *extra,
         "feature_id",
         "sum_sq",
         F.transform("response", lambda r: r * F.col("value_sum")).alias("_part"),
     )
     return (
-        joined.groupBy(*keys, "feature_id")
+        joined.groupBy(*keys, *extra, "feature_id")
         .agg(F.collect_list("_part").alias("_parts"), F.sum("sum_sq").alias("v"))
-        .select(*keys, "feature_id", _sum_arrays(F.col("_parts")).alias("e"), "v")
+        .select(*keys, *extra, "feature_id", sum_arrays(F.col("_parts")).alias("e"), "v")
     )
 
 

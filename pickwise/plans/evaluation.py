@@ -401,6 +401,11 @@ def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and F1 per class of each run, because accuracy hides rare classes."""
+    return metrics.class_metrics(load_table(spark, tables_dir, "scored_rows"))
+
+
 def _binary_scored(spark, tables_dir):
     meta = datasets(spark, tables_dir).where(F.col("positive_label").isNotNull()).select("dataset_id")
     scored = load_table(spark, tables_dir, "scored_rows").join(F.broadcast(meta), "dataset_id", "left_semi")
@@ -519,6 +524,17 @@ FROM (SELECT DISTINCT ON (run_id, row_id) * FROM scored_rows)
 GROUP BY run_id
 """
 
+CLASS_METRICS_SQL = """
+WITH s AS (SELECT DISTINCT ON (run_id, row_id) * FROM scored_rows),
+sides AS (
+    SELECT run_id, dataset_id, label AS class, 1 AS l, 0 AS p, (label = prediction)::INT AS c FROM s
+    UNION ALL SELECT run_id, dataset_id, prediction, 0, 1, 0 FROM s
+)
+SELECT run_id, dataset_id, class, sum(l)::BIGINT AS n_label, sum(p)::BIGINT AS n_predicted, sum(c)::BIGINT AS n_correct,
+       sum(c) / nullif(sum(p), 0) AS precision, sum(c) / nullif(sum(l), 0) AS recall, 2 * sum(c) / (sum(l) + sum(p)) AS f1
+FROM sides GROUP BY run_id, dataset_id, class
+"""
+
 # Running positive and negative counts per distinct score of each binary run.
 CURVE_POINTS_SQL = """
 WITH s AS (

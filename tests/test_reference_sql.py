@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duck_result
-from pickwise.plans import evaluation, ingest, statistics
+from pickwise.plans import evaluation, ingest, quality, statistics
 
 TABLES = ["instances", "datasets", "feature_catalog", "index_lines", "label_lines", "scored_rows"]
 
@@ -29,6 +29,9 @@ CASES = [
     (evaluation.random_split, evaluation.RANDOM_SPLIT_SQL, ["row_id"]),
     (evaluation.svm_test_share, evaluation.SVM_TEST_SHARE_SQL, ["dataset_id"]),
     (evaluation.accuracy, evaluation.ACCURACY_SQL, ["run_id"]),
+    (evaluation.class_metrics, evaluation.CLASS_METRICS_SQL, ["run_id", "class"]),
+    (quality.duplicate_features, quality.DUPLICATE_FEATURES_SQL, ["dataset_id", "feature_id"]),
+    (quality.label_conflicts, quality.LABEL_CONFLICTS_SQL, ["row_id"]),
     (evaluation.area_under_roc, evaluation.AREA_UNDER_ROC_SQL, ["run_id"]),
     (evaluation.area_under_pr, evaluation.AREA_UNDER_PR_SQL, ["run_id"]),
 ]
