@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from pickwise.functions.cells import drop_zero_cells
 from pickwise.functions.hashing import keep_by_hash
-from pickwise.operators import cutting_planes, linear, metrics, sampling
+from pickwise.operators import cutting_planes, linear, metrics, sampling, scoring
 from pickwise.operators import selection as sel
 from pickwise.operators import stats
 from pickwise.operators.instances import clean_label, latest_versions
@@ -115,40 +115,33 @@ def predict_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-mean weights from the training rows; each test row predicted by
     the highest dot product (ties to the lowest class).
 
-    A distributed sparse product: test cells join the weight table on
-    ``(dataset_id, feature_id)``, and the per-class sums regroup by row. Classes
-    with training rows but no shared feature still compete with score 0.
+    The weights are sent to the rows in slices, so that no cell is shuffled.
+    Classes with training rows but no shared feature still compete with score 0.
     """
     rows = with_class_index(stored_labelled(spark, tables_dir), datasets(spark, tables_dir))
     rows = rows.withColumn("features", drop_zero_cells("features"))
     is_train = keep_by_hash(sampling.SEED, F.col("row_id"), sampling.TRAIN_FRACTION)
     train, test = rows.where(is_train), rows.where(~is_train)
-    class_n = train.groupBy("dataset_id", "y").agg(F.count(F.lit(1)).alias("_n"))
-    weights = (
+    sizes = stats.broadcast_if_small(train.groupBy("dataset_id", "y").agg(F.count(F.lit(1)).alias("_n")))
+    n_classes = (sizes.agg(F.max("y")).first()[0] or 0) + 1
+    means = (
         train.select("dataset_id", "y", F.inline("features"))
         .groupBy("dataset_id", "y", "feature_id")
         .agg(F.sum("value").alias("_s"))
-        .join(stats.broadcast_if_small(class_n), ["dataset_id", "y"])
-        .select("dataset_id", "feature_id", "y", (F.col("_s") / F.col("_n")).alias("_w"))
-    )
-    partial = (
-        test.select("dataset_id", "row_id", F.inline("features"))
-        .join(weights, ["dataset_id", "feature_id"])
-        .groupBy("dataset_id", "row_id", "y")
-        .agg(F.sum(F.col("value") * F.col("_w")).alias("_score"))
+        .join(sizes, ["dataset_id", "y"])
+        .select("dataset_id", "feature_id", F.struct("y", (F.col("_s") / F.col("_n")).alias("w")).alias("_w"))
+        .groupBy("dataset_id", "feature_id")
+        .agg(F.map_from_entries(F.collect_list("_w")).alias("_w"))
     )
-    zero = test.select("dataset_id", "row_id").join(
-        stats.broadcast_if_small(class_n.select("dataset_id", "y")), "dataset_id"
-    ).withColumn("_score", F.lit(0.0))
-    scores = zero.unionByName(partial).groupBy("dataset_id", "row_id", "y").agg(
-        F.sum("_score").alias("_score")
+    weights = means.withColumn(
+        "weights", F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)), lambda y: F.coalesce(F.try_element_at("_w", y), F.lit(0.0)))
     )
-    best = scores.groupBy("dataset_id", "row_id").agg(
-        F.max(F.struct("_score", (-F.col("y")).alias("_neg_y"))).alias("_b")
+    scored = scoring.add_scores(test.select("dataset_id", "row_id", "y", "features"), scoring.weight_slices(weights), n_classes)
+    classes = stats.broadcast_if_small(sizes.groupBy("dataset_id").agg(F.collect_list("y").alias("_classes")))
+    best = F.array_max(F.transform("_classes", lambda y: F.struct(F.get("scores", y).alias("score"), (-y).alias("y"))))
+    return scored.join(classes, "dataset_id").select(
+        "dataset_id", "row_id", F.col("y").alias("label"), (-best["y"]).cast("int").alias("prediction")
     )
-    return test.select("dataset_id", "row_id", F.col("y").alias("label")).join(
-        best, ["dataset_id", "row_id"]
-    ).select("dataset_id", "row_id", "label", (-F.col("_b._neg_y")).cast("int").alias("prediction"))
 
 
 # -- linear SVM -----------------------------------------------------------------------

@@ -18,10 +18,14 @@ Exactly-once comes from idempotent sinks inside ``foreachBatch``:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pickwise.operators import scoring
 from pickwise.operators import selection as sel
 from pickwise.operators.instances import labelled_rows, latest_versions
 from pickwise.plans import incremental
@@ -81,6 +85,58 @@ def convert_dense_records(
     return _start(lines, checkpoint, handle, available_now)
 
 
+def stored_model(spark: SparkSession, train: Callable[[], DataFrame], model: str) -> DataFrame:
+    """The model stored at ``model``; trained and stored first if there is none.
+
+    A restarted stream therefore scores with the same weights, whatever the
+    training rows have become. The table ``ready`` is written last, so that a
+    model whose writing was cut off is trained again.
+    """
+    try:
+        spark.read.parquet(f"{model}/ready")
+    except AnalysisException:
+        train().write.mode("overwrite").parquet(f"{model}/weights")
+        spark.range(1).write.mode("overwrite").parquet(f"{model}/ready")
+    return spark.read.parquet(f"{model}/weights")
+
+
+def score_lines(
+    lines: DataFrame,
+    datasets: DataFrame,
+    train: Callable[[], DataFrame],
+    model: str,
+    sink: str,
+    quarantine: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Score sparse text lines with a linear model as they land.
+
+    ``train`` gives ``dataset_id`` and ``weights`` (feature ids with weights) and
+    is called only if no model is stored at ``model``. ``sink`` gets the margin
+    of every valid line of a data set with a model, ``quarantine`` the invalid
+    lines, one folder per micro-batch each.
+    """
+    weights = stored_model(lines.sparkSession, train, model)
+    known = weights.select("dataset_id").distinct()
+    cells = weights.select("dataset_id", F.inline("weights"))
+    slices = list(scoring.weight_slices(cells.select("dataset_id", "feature_id", F.array("weight").alias("weights"))))
+
+    def handle(batch: DataFrame, batch_id: int):
+        parsed = libsvm.parse_lines(batch, datasets).persist()
+        valid = parsed.where(F.col("reason").isNull()).join(known, "dataset_id", "left_semi")
+        scored = scoring.add_scores(valid.select("dataset_id", "file_name", "line_no", "features"), slices)
+        scored.select("dataset_id", "file_name", "line_no", F.col("scores")[0].alias("margin")).write.mode("overwrite").parquet(
+            _batch_folder(sink, batch_id)
+        )
+        parsed.where(F.col("reason").isNotNull()).select(
+            "dataset_id", "file_name", "line_no", "reason"
+        ).write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
+        parsed.unpersist()
+
+    return _start(lines, checkpoint, handle, available_now)
+
+
 def upsert_instances(instances: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge arriving instance versions into the bucketed current table."""
 
