@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pickwise.functions.cells import drop_zero_cells
-from pickwise.functions.hashing import keep_by_hash
+from pickwise.functions.hashing import TWO_POW_32, keep_by_hash, seeded_unit_hash
 from pickwise.operators import cutting_planes, linear, metrics, sampling, scoring
 from pickwise.operators import selection as sel
 from pickwise.operators import stats
 from pickwise.operators.instances import clean_label, latest_versions
 from pickwise.operators.projection import project_cells, project_per_problem
 from pickwise.plans.common import datasets, instances
-from pickwise.session import load_lines, load_table, output_dir
-from pickwise.sources import dense
+from pickwise.session import cut_lineage, load_lines, load_table, output_dir
+from pickwise.sources import dense, libsvm
 
 KEYS = ("dataset_id",)
 
@@ -196,6 +196,7 @@ def _svm_gd(rows: DataFrame, keys=KEYS):
     train, test = _svm_holdout(rows, keys)
     models = linear.ModelSet(train, keys, n_classes=2)
     fitted = linear.svm_gradient_descent(models)
+    models.unpersist()
     return models, fitted, train, test
 
 
@@ -206,9 +207,9 @@ def fit_linear_svm_gd(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = linear.ModelSet(train, KEYS, n_classes=2)
     fitted = linear.svm_gradient_descent(models)
     extra = {k: {"n_train": models.n[k], "iterations": it} for k, (_, it) in fitted.items()}
-    return _weights_table(
-        models, {k: w for k, (w, _) in fitted.items()}, extra, "n_train bigint, iterations int"
-    )
+    out = _weights_table(models, {k: w for k, (w, _) in fitted.items()}, extra, "n_train bigint, iterations int")
+    models.unpersist()
+    return out
 
 
 def fit_linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,9 +219,9 @@ def fit_linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = linear.ModelSet(train, KEYS, n_classes=2)
     fitted = cutting_planes.fit_linear_svm(models)
     extra = {k: {"n_train": models.n[k], "objective": float(obj)} for k, (_, obj, _) in fitted.items()}
-    return _weights_table(
-        models, {k: w for k, (w, _, _) in fitted.items()}, extra, "n_train bigint, objective double"
-    )
+    out = _weights_table(models, {k: w for k, (w, _, _) in fitted.items()}, extra, "n_train bigint, objective double")
+    models.unpersist()
+    return out
 
 
 def _margins(rows: DataFrame, keys=KEYS):
@@ -268,27 +269,38 @@ def evaluate_svm_selected(spark: SparkSession, tables_dir: str, k: int = 10) ->
 # -- logistic regression ----------------------------------------------------------------
 
 
-def _logistic_holdout(rows: DataFrame, keys, split_key: F.Column):
-    """Train on the hashed 70% split, predict the rest; rows carry ``y``.
+def _logistic_holdout(rows: DataFrame, keys, is_train: F.Column):
+    """Train on the rows where ``is_train`` holds, predict the others; rows carry ``y``.
 
-    A row without features says nothing to a model without intercept: it gets the
-    most frequent class of the training rows, the lowest of equally frequent ones.
+    The most frequent class of the training rows (the lowest of equally frequent
+    ones) is predicted for a row without features, which says nothing to a model
+    without intercept, and for all rows of a model that is right on fewer
+    training rows than that class has.
     """
-    is_train = keep_by_hash(sampling.SEED, split_key, sampling.TRAIN_FRACTION)
+    keys = list(keys)
     rows = rows.withColumn("_train", is_train)
     train, test = rows.where("_train"), rows.where(~F.col("_train"))
     models = linear.ModelSet(train, keys)
     weights, _ = linear.fit_logistic(models)
+    models.unpersist()
+    # One row per model in these tables.
     sizes = train.groupBy(*keys, "y").agg(F.count(F.lit(1)).alias("n"))
-    usual = sizes.groupBy(*keys).agg((-F.max(F.struct("n", (-F.col("y")).alias("y")))["y"]).alias("_usual"))
-    # One row per model.
-    predicted = models.predict(test, weights).join(F.broadcast(usual), list(keys))
-    empty = F.size("features") == 0
-    predicted = predicted.withColumn("prediction", F.when(empty, F.col("_usual")).otherwise(F.col("prediction")))
-    return models, train, test, predicted.drop("_usual")
+    usual = sizes.groupBy(*keys).agg(F.max(F.struct("n", (-F.col("y")).alias("y"))).alias("_most"))
+    right = models.predict(train, weights).groupBy(*keys).agg(F.count_if(F.col("prediction") == F.col("y")).alias("_right"))
+    usual = stats.broadcast_if_small(
+        usual.join(right, keys).select(*keys, (-F.col("_most.y")).alias("_usual"), (F.col("_right") < F.col("_most.n")).alias("_worse"))
+    )
+    predicted = models.predict(test, weights).join(usual, keys)
+    plain = F.col("_worse") | (F.size("features") == 0)
+    predicted = predicted.withColumn("prediction", F.when(plain, F.col("_usual")).otherwise(F.col("prediction")))
+    return train, predicted.drop("_usual", "_worse")
 
 
-def _accuracy_report(train, test, predicted, keys):
+def _is_train(key: F.Column) -> F.Column:
+    return keep_by_hash(sampling.SEED, key, sampling.TRAIN_FRACTION)
+
+
+def _accuracy_report(train, predicted, keys):
     counts = predicted.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sum(F.when(F.col("prediction") == F.col("y"), 1).otherwise(0)).cast("bigint").alias("n_correct"),
@@ -307,8 +319,8 @@ def evaluate_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashed 70/30 split, logistic regression, hold-out accuracy per data set."""
     rows = with_class_index(stored_labelled(spark, tables_dir), datasets(spark, tables_dir))
     rows = rows.withColumn("features", drop_zero_cells("features"))
-    models, train, test, predicted = _logistic_holdout(rows, KEYS, F.col("row_id"))
-    return _accuracy_report(train, test, predicted, KEYS)
+    train, predicted = _logistic_holdout(rows, KEYS, _is_train(F.col("row_id")))
+    return _accuracy_report(train, predicted, KEYS)
 
 
 def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,6 +348,7 @@ def fit_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.append(
             _weights_table(models, part, extra, "n_train bigint, n_classes int, train_loss double, vector int")
         )
+    models.unpersist()
     out = tables[0]
     for t in tables[1:]:
         out = out.unionByName(t)
@@ -358,8 +371,8 @@ def accuracy_by_selection_size(spark: SparkSession, tables_dir: str, k: int = 10
         "features", project_cells(F.col("features"), F.col("_chosen"))
     ).withColumn("t", F.col("t").cast("int"))
     keys = ("dataset_id", "t")
-    models, train, test, predicted = _logistic_holdout(reduced, keys, F.col("row_id"))
-    return _accuracy_report(train, test, predicted, keys).select("dataset_id", "t", "n_test", "accuracy")
+    train, predicted = _logistic_holdout(reduced, keys, _is_train(F.col("row_id")))
+    return _accuracy_report(train, predicted, keys).select("dataset_id", "t", "n_test", "accuracy")
 
 
 def convert_select_evaluate(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -376,12 +389,63 @@ def convert_select_evaluate(spark: SparkSession, tables_dir: str, k: int = 5) ->
     reduced.write.mode("overwrite").parquet(f"{target}/reduced")
     reduced = spark.read.parquet(f"{target}/reduced")
     row_key = F.concat(F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
-    models, train, test, predicted = _logistic_holdout(reduced, KEYS, row_key)
-    report = _accuracy_report(train, test, predicted, KEYS)
+    train, predicted = _logistic_holdout(reduced, KEYS, _is_train(row_key))
+    report = _accuracy_report(train, predicted, KEYS)
     selected = picks.groupBy("dataset_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("step", "feature_id"))), lambda s: s["feature_id"]).alias("selected")
     )
-    return selected.join(report, "dataset_id").select("dataset_id", "selected", "n_test", "accuracy")
+    none = F.array().cast("array<int>")
+    return report.join(selected, "dataset_id", "left").select(
+        "dataset_id", F.coalesce("selected", none).alias("selected"), "n_test", "accuracy"
+    )
+
+
+def evaluate_files(spark: SparkSession, path: str, train_shares: Sequence[float] = (sampling.TRAIN_FRACTION,)) -> DataFrame:
+    """Measure both classifiers on the sparse text files under ``path``, for each training share.
+
+    Several data sets may lie under ``path`` (:func:`~pickwise.sources.libsvm.read_data_sets`).
+    A line trains if the seeded hash of its file name and line number falls into
+    the share. Returns per data set and share ``n_train, n_test, accuracy`` (of
+    logistic regression), ``n_unseen`` (lines equal to no training line) and, for
+    data sets with two labels, ``auroc`` and ``aupr`` of the linear SVM on the
+    unseen lines. Measures are null where there is nothing to train on or to test.
+    """
+    parsed = libsvm.parse_lines(libsvm.read_data_sets(spark, path), None).where(F.col("reason").isNull())
+    parsed = cut_lineage(parsed.drop("reason"), "text-rows")
+    # One row per class.
+    classes = stats.broadcast_if_small(stats.response_table(parsed).select("dataset_id", "label", "class_index", "n_classes"))
+    keys = ["dataset_id", "train_share"]
+    line = F.concat_ws(":", "file_name", F.col("line_no").cast("string"))
+    shares = F.array(*[F.lit(float(p)) for p in train_shares])
+    rows = parsed.join(classes, ["dataset_id", "label"]).select(
+        "dataset_id", F.explode(shares).alias("train_share"), "n_classes", "label", F.col("class_index").alias("y"), "features",
+        seeded_unit_hash(sampling.SEED, line).alias("_hash"),
+    )
+    rows = rows.withColumn("_trains", F.col("_hash") < F.col("train_share") * TWO_POW_32).drop("_hash").persist()
+    counts = rows.groupBy(*keys).agg(F.count_if("_trains").alias("n_train"), F.count_if(~F.col("_trains")).alias("n_test"))
+    train, predicted = _logistic_holdout(rows, keys, F.col("_trains"))
+    accuracies = _accuracy_report(train, predicted, keys).select(*keys, "accuracy")
+    unseen = sampling.subtract_rows(rows, rows.where("_trains"), keys)
+    n_unseen = unseen.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_unseen"))
+    out = counts.join(accuracies, keys, "left").join(n_unseen, keys, "left")
+    binary = rows.where((F.col("n_classes") == 2) & F.col("_trains"))
+    if binary.isEmpty():
+        out = out.withColumns({"auroc": F.lit(None).cast("double"), "aupr": F.lit(None).cast("double")})
+    else:
+        models = linear.ModelSet(binary, keys, n_classes=2)
+        fitted = linear.svm_gradient_descent(models)
+        models.unpersist()
+        scored = models.predict(unseen.where("n_classes = 2"), {k: w for k, (w, _) in fitted.items()})
+        areas = metrics.curve_areas(scored.select(*keys, F.round("margin", 9).alias("score"), "y"), keys)
+        out = out.join(areas.select(*keys, "auroc", "aupr"), keys, "left")
+    measured = F.col("n_test") > 0
+    out = out.select(
+        *keys, "n_train", "n_test", "accuracy", F.coalesce("n_unseen", F.lit(0)).cast("long").alias("n_unseen"),
+        F.when(measured, F.col("auroc")).alias("auroc"), F.when(measured, F.col("aupr")).alias("aupr"),
+    )
+    out = cut_lineage(out, "text-measures")
+    rows.unpersist()
+    return out
 
 
 # -- scored-row metrics ------------------------------------------------------------------
