@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.functions.cells import cell_value, sum_of_squares
+from pickwise.functions.cells import sum_of_squares
 from pickwise.functions.hashing import seeded_unit_hash
 from pickwise.operators import selection as sel
 from pickwise.operators import stats
@@ -49,18 +49,11 @@ def training_gram(folds: int):
 
     def columns(rows: DataFrame, pivots: DataFrame, keys: Sequence[str]) -> DataFrame:
         base = [k for k in keys if k != HELD_OUT]
-        # At most one pivot per data set and fold.
-        x = rows.join(F.broadcast(pivots.select(*base, "pivot_id").distinct()), base)
-        x = x.withColumn("_xp", cell_value("features", "pivot_id")).where(F.col("_xp") != 0)
-        sums = (
-            x.select(*base, "fold", "pivot_id", "_xp", F.inline("features"))
-            .groupBy(*base, "fold", "pivot_id", "feature_id")
-            .agg(F.sum(F.col("_xp") * F.col("value")).alias("gram"))
-        )
+        sums = sel.gram_columns(rows, pivots.select(*base, "pivot_id").distinct(), base, apart=["fold"])
         return (
             sums.join(F.broadcast(pivots), [*base, "pivot_id"])
             .where(F.col("fold") != F.col(HELD_OUT))
-            .groupBy(*keys, "feature_id")
+            .groupBy(*keys, "pivot_id", "feature_id")
             .agg(F.sum("gram").alias("gram"))
         )
 
@@ -159,7 +152,7 @@ def cross_validate(
         state = cut_lineage(training_state(rows, responses, folds, keys))
         problem = [*keys, HELD_OUT]
         typed = state.select(*problem)
-        picked, last = sel.run_selection(rows, state, k, problem, gram_of=training_gram(folds))
+        picked, last = sel.run_selection(rows, state, k, problem, compute_gram=training_gram(folds))
         last.unpersist()
         picks = rows.sparkSession.createDataFrame(picked, sel.picks_schema(typed, problem))
         multi = responses.where(F.col("n_classes") >= 2)

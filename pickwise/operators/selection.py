@@ -20,9 +20,10 @@ orthonormal directions chosen so far. After picking p at step t:
     u_tj = ((X^T X)_pj - u_p . u_j) / sqrt(w_p)
     g_j <- g_j - u_tj * g_p / sqrt(w_p)        w_j <- w_j - u_tj^2
 
-So each step needs one Gram column ``(X^T X)_p.``, computed by one scan of the
-rows that contain p with map-side aggregation by feature, and one join of the
-state with that column. The state is a DataFrame keyed by
+So each step needs one Gram column ``(X^T X)_p.`` and one join of the state with
+that column. A scan of the rows computes the columns of all leading features at
+once, with map-side aggregation; most later picks find theirs there, so there
+are fewer scans than picks. The state is a DataFrame keyed by
 ``(problem keys, feature_id)`` with one row per feature that occurs; only the
 winning row of each problem (a few numbers) reaches the driver. The state is
 cached between steps (keeping its partitioning, so only the new Gram column
@@ -38,13 +39,13 @@ jobs, so the job count is ``O(k)``, not ``O(k x problems)``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from pickwise.functions.cells import cell_value
 from pickwise.operators.stats import feature_statistics, score_expr
 from pickwise.session import cut_lineage
 
@@ -54,6 +55,8 @@ TIE_DECIMALS = 12
 # keeps its hash partitioning by (keys, feature_id), so the next step's join
 # with the new Gram column shuffles only that column.
 STORE_EVERY = 4
+# Leading features whose Gram columns are computed in the same scan as the pick's.
+FETCHED_AHEAD = 20
 
 
 def picks_schema(rows: DataFrame, keys: Sequence[str]) -> T.StructType:
@@ -95,43 +98,66 @@ def eligible_scores(state: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def best_per_problem(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Winner per problem: highest rounded score, then lowest id (one aggregation)."""
-    best = F.max(
-        F.struct(
-            F.round("score", TIE_DECIMALS).alias("rounded"),
-            (-F.col("feature_id")).alias("neg_id"),
-            "score",
-            "feature_id",
-            "w",
-            "g",
-            "u",
-        )
-    ).alias("b")
-    return scored.groupBy(*keys).agg(best).select(
-        *keys, "b.feature_id", "b.score", "b.w", "b.g", "b.u"
+def leaders_per_problem(scored: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """The ``n`` best features per problem with their ``rank``: highest rounded score, then lowest id.
+
+    Each task keeps its own ``n`` best rows before anything is shuffled.
+    """
+    order = Window.partitionBy(*keys).orderBy(F.round("score", TIE_DECIMALS).desc(), "feature_id")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).select(
+        *keys, "rank", "feature_id", "score", "w", "g", "u"
     )
 
 
-def gram_column(rows: DataFrame, pivots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(X^T X)_pj`` for each problem's pivot p and every feature j.
+def gram_columns(rows: DataFrame, pivots: DataFrame, keys: Sequence[str], apart: Sequence[str] = ()) -> DataFrame:
+    """``(X^T X)_pj`` for every pivot p and every feature j: ``keys, apart, pivot_id, feature_id, gram``.
 
-    ``pivots`` has one row per problem (``keys``, ``pivot_id``) and is broadcast;
-    its size is the number of problems. Rows without the pivot drop out before
-    the explode, and partial aggregation sums per feature inside each task.
+    ``pivots`` (``keys``, ``pivot_id``) holds a few features per problem and is
+    broadcast. One scan serves them all: rows without a pivot drop out before the
+    explode, and partial aggregation sums per pivot and feature inside each task.
+    ``apart`` names columns of ``rows`` whose values are summed apart.
     """
-    x = (
-        rows.join(F.broadcast(pivots), list(keys))
-        .withColumn("_xp", cell_value("features", "pivot_id"))
-        .where(F.col("_xp") != 0)
+    wanted = pivots.groupBy(*keys).agg(F.collect_set("pivot_id").alias("_pivots"))
+    held = rows.join(F.broadcast(wanted), list(keys)).select(
+        *keys, *apart, "features", F.inline(F.filter("features", lambda c: F.array_contains("_pivots", c["feature_id"])))
     )
     return (
-        x.select(*keys, "_xp", F.inline("features"))
-        .groupBy(*keys, "feature_id")
+        held.select(*keys, *apart, F.col("feature_id").alias("pivot_id"), F.col("value").alias("_xp"), F.inline("features"))
+        .groupBy(*keys, *apart, "pivot_id", "feature_id")
         .agg(F.sum(F.col("_xp") * F.col("value")).alias("gram"))
     )
 
 
+class GramColumns:
+    """Gram columns of one selection, fetched ahead for the features that lead at the time.
+
+    When the column of a pick is missing, one scan computes the columns of the
+    present leaders of all problems. Later picks mostly come from among them.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], compute=gram_columns):
+        self.rows, self.keys, self.compute = rows, list(keys), compute
+        self.known: set[tuple] = set()
+        self.tables: list[DataFrame] = []
+
+    def of(self, winners, leaders, schema: T.StructType) -> DataFrame:
+        """The columns of the winners: ``keys, feature_id, gram``."""
+
+        def column(row) -> tuple:
+            return (*(row[k] for k in self.keys), int(row["feature_id"]))
+
+        picked = [column(w) for w in winners]
+        if not self.known.issuperset(picked):
+            new = {*picked, *map(column, leaders)} - self.known
+            pivots = self.rows.sparkSession.createDataFrame(sorted(new), schema)
+            self.tables.append(cut_lineage(self.compute(self.rows, pivots, self.keys), "gram-columns"))
+            self.known |= new
+        wanted = F.broadcast(self.rows.sparkSession.createDataFrame(picked, schema))
+        # A column is in one table only.
+        found = [t.join(wanted, [*self.keys, "pivot_id"]).drop("pivot_id") for t in self.tables]
+        return reduce(DataFrame.unionByName, found)
+
+
 def advance_state(
     state: DataFrame, gram: DataFrame, pivot_info: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
@@ -184,14 +210,12 @@ def _pivot_frames(spark: SparkSession, winners, keys, key_schema):
     return spark.createDataFrame(data, pivot_schema)
 
 
-def pivot_step(rows, state, winners, keys, store: bool = True, gram_of=gram_column):
+def pivot_step(state, winners, keys, columns: GramColumns, leaders=(), store: bool = True):
     """Apply one pick per problem (``winners`` rows with keys, feature_id, w, g, u)
-    and return the new state: stored as Parquet when ``store``, else cached.
-    ``gram_of`` computes the new Gram columns."""
-    spark = rows.sparkSession
+    and return the new state: stored as Parquet when ``store``, else cached."""
     key_schema = [state.schema[kname] for kname in keys]
-    pivot_info = _pivot_frames(spark, winners, keys, key_schema)
-    gram = gram_of(rows, pivot_info.select(*keys, "pivot_id"), keys)
+    pivot_info = _pivot_frames(state.sparkSession, winners, keys, key_schema)
+    gram = columns.of(winners, leaders, T.StructType([*key_schema, T.StructField("pivot_id", T.IntegerType())]))
     new = advance_state(state, gram, pivot_info, keys)
     return cut_lineage(new) if store else new.persist()
 
@@ -205,7 +229,7 @@ def run_selection(
     on_step=None,
     update_after_last: bool = False,
     accept=None,
-    gram_of=gram_column,
+    compute_gram=gram_columns,
 ):
     """Drive the loop from ``start_step`` to ``k``.
 
@@ -218,8 +242,10 @@ def run_selection(
     """
     picks = []
     previous = None
+    columns = GramColumns(rows, keys, compute_gram)
     for step in range(start_step, k + 1):
-        winners = best_per_problem(eligible_scores(state, keys), keys).collect()
+        leaders = leaders_per_problem(eligible_scores(state, keys), keys, FETCHED_AHEAD).collect()
+        winners = [r for r in leaders if r["rank"] == 1]
         if accept is not None:
             winners = [w for w in winners if accept(w)]
         if previous is not None:
@@ -236,7 +262,7 @@ def run_selection(
             store = on_step is not None or step % STORE_EVERY == 0
             if state.is_cached:
                 previous = state
-            state = pivot_step(rows, state, winners, keys, store, gram_of)
+            state = pivot_step(state, winners, keys, columns, leaders, store)
             if on_step is not None:
                 on_step(step, state, step_picks)
         elif on_step is not None:
@@ -247,6 +273,7 @@ def run_selection(
 def condition_on(rows, state, feature_ids, keys):
     """Advance the state through a given sequence of features, in every problem
     where the feature is still eligible (one that adds nothing is skipped)."""
+    columns = GramColumns(rows, keys)
     for fid in feature_ids:
         winners = (
             eligible_scores(state, keys)
@@ -255,7 +282,7 @@ def condition_on(rows, state, feature_ids, keys):
             .collect()
         )
         if winners:
-            state = pivot_step(rows, state, winners, keys, store=True)
+            state = pivot_step(state, winners, keys, columns)
     return state
 
 

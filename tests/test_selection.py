@@ -151,3 +151,20 @@ def test_result_ignores_partitioning_and_order(spark, small_tables):
     assert [r[:3] for r in again] == [r[:3] for r in base]
     for a, b in zip(again, base):
         assert math.isclose(a[3], b[3], rel_tol=1e-9)
+
+
+def test_fewer_scans_than_picks(spark, small_tables):
+    scans = []
+
+    def counted(*args, **kwargs):
+        scans.append(1)
+        return gram_columns(*args, **kwargs)
+
+    gram_columns = sel.gram_columns
+    rows = labelled(spark, small_tables).select("dataset_id", "label", "features").persist()
+    state = sel.initial_state(rows)
+    picks, last = sel.run_selection(rows, state, 10, ["dataset_id"], compute_gram=counted)
+    last.unpersist()
+    rows.unpersist()
+    assert max(p[1] for p in picks) == 10
+    assert len(scans) < 10
