@@ -86,7 +86,7 @@ def same_text(pages: DataFrame) -> DataFrame:
                     continue
                 root = parse(page)[0]
                 places, (other, theirs) = own_places(root), _example(example)
-                equal = [y for x, y in align(root, other)[1] if x.number in places and y.number in theirs and x.texts == y.texts]
+                equal = [y for x, y in align(root, other) if x.number in places and y.number in theirs and x.texts == y.texts]
                 size = max(sum(len(t) for n, _ in p.values() for t in n.texts) for p in (places, theirs))
                 if sum(len(t) for n in equal for t in n.texts) <= COPY_SHARE * size:
                     same.update((host, build, n) for n in [-1, *(n.number for n in equal)])
@@ -115,7 +115,7 @@ def article(page: str, example: str | None, template: frozenset[int]) -> str:
     places = own_places(root)
     shared = set()
     if template:
-        pairs = align(root, _example(example)[0])[1]
+        pairs = align(root, _example(example)[0])
         shared = {x.number for x, y in pairs if y.number in template and x.texts == y.texts}
     kept = {container for number, (_, container) in places.items() if number not in shared}
     return "\n".join(text for node, text in blocks if node.number in places and places[node.number][1] in kept)

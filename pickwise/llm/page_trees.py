@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import html
 import re
+from collections import Counter
+from collections.abc import Generator
 from dataclasses import dataclass, field
 
 # Elements that end the block of text before them.
@@ -29,6 +31,7 @@ SIDE_NAMES = re.compile(
     re.IGNORECASE,
 )
 TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+CUT_OFF = re.compile(r"<[a-zA-Z/!?]")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 DIGITS = re.compile(r"\d+")
@@ -36,12 +39,17 @@ DIGITS = re.compile(r"\d+")
 
 @dataclass(slots=True)
 class Node:
-    """A block element: tag with its names, whether it stands beside the main text, its own text and its children."""
+    """A block element: tag with its names, whether it stands beside the main text, its own text and its children.
+
+    ``inside`` marks elements within an article; trees of equal labels and form have one ``shape``.
+    """
 
     label: str
     tag: str
     side: bool
     number: int
+    inside: bool = False
+    shape: int = 0
     texts: list[str] = field(default_factory=list)
     children: list[Node] = field(default_factory=list)
 
@@ -74,7 +82,12 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
     """
     root = Node("", "", False, 0)
     stack, blocks, words = [root], [], []
-    count, at = 1, 0
+    nodes, at = [root], 0
+    opened: Counter = Counter()
+    last = page.rfind(">") + 1
+    # A tag that the end of the page cuts off is no text.
+    if cut := CUT_OFF.search(page, last):
+        page = page[: cut.start()]
 
     def close() -> None:
         text = " ".join(html.unescape("".join(words)).split())
@@ -83,7 +96,12 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
             stack[-1].texts.append(text)
             blocks.append((stack[-1], text))
 
-    while m := TAG.search(page, at):
+    def leave() -> str:
+        tag = stack.pop().tag
+        opened[tag] -= 1
+        return tag
+
+    while m := TAG.search(page, at, last):
         words.append(page[at : m.start()])
         at = m.end()
         if m[2] is None:
@@ -99,40 +117,58 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
             continue
         close()
         if m[1]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    del stack[i:]
-                    break
+            if opened[tag]:
+                while leave() != tag:
+                    pass
             continue
         if stack[-1].tag in PARAGRAPHS:
-            stack.pop()
+            leave()
         if tag in SIBLINGS and SIBLINGS[tag] == SIBLINGS.get(stack[-1].tag):
-            stack.pop()
+            leave()
         names = " ".join(filter(None, (x for n in NAMES.findall(m[3]) for x in n))) if m[3] else ""
-        inside = any(n.tag in ("main", "article") for n in stack)
-        if tag in PAGE_PARTS:
+        inside = stack[-1].inside
+        if tag in PAGE_PARTS and opened["form"]:
             for around in stack:
                 around.side = around.side and around.tag != "form"
         # Names of single pages, such as "post-17", and states of the main elements do not tell elements apart.
         label = tag if tag in MAIN_ELEMENTS else f"{tag} {DIGITS.sub('', names)}"
-        node = Node(label, tag, _beside(tag, names, inside), count)
-        count += 1
+        node = Node(label, tag, _beside(tag, names, inside), len(nodes), inside or tag in ("main", "article"))
+        nodes.append(node)
         stack[-1].children.append(node)
         if tag != "hr":
             stack.append(node)
+            opened[tag] += 1
     words.append(page[at:])
     close()
+    for node in reversed(nodes):
+        node.shape = hash((node.label, *(c.shape for c in node.children)))
     return root, blocks
 
 
-def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the largest mapping that keeps labels, order and parents.
+def _shape_pairs(a: Node, b: Node) -> list[tuple[Node, Node]]:
+    """All nodes of two trees of one shape, side by side."""
+    pairs, todo = [], [(a, b)]
+    while todo:
+        x, y = todo.pop()
+        pairs.append((x, y))
+        todo += zip(x.children, y.children)
+    return pairs
 
-    Returns its size and its pairs of nodes.
-    """
+
+def _steps(a: Node, b: Node) -> Generator[tuple[Node, Node], list, list]:
+    """Alignment of two trees: yields the pairs of inner trees whose alignment it needs, returns its pairs of nodes."""
     pairs = [(a, b)]
     left, right = a.children, b.children
-    total = 1
+    # Trees of one shape match as a whole, which no other match of either can exceed.
+    start, end = 0, 0
+    shorter = min(len(left), len(right))
+    while start < shorter and left[start].shape == right[start].shape:
+        pairs += _shape_pairs(left[start], right[start])
+        start += 1
+    while end < shorter - start and left[-1 - end].shape == right[-1 - end].shape:
+        pairs += _shape_pairs(left[-1 - end], right[-1 - end])
+        end += 1
+    left, right = left[start : len(left) - end], right[start : len(right) - end]
     table = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     matches = {}
     for i, x in enumerate(left):
@@ -140,9 +176,9 @@ def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
         for j, y in enumerate(right):
             best = max(row[j], above[j + 1])
             if x.label == y.label:
-                found = align(x, y) if x.children and y.children else (1, [(x, y)])
-                if above[j] + found[0] > best:
-                    best = above[j] + found[0]
+                found = (yield x, y) if x.children and y.children else [(x, y)]
+                if above[j] + len(found) > best:
+                    best = above[j] + len(found)
                     matches[i, j] = found
             row[j + 1] = best
     i, j = len(left), len(right)
@@ -153,6 +189,23 @@ def align(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            total += matches[i, j][0]
-            pairs += matches[i, j][1]
-    return total, pairs
+            pairs += matches[i, j]
+    return pairs
+
+
+def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
+    """Simple tree matching: the pairs of the largest mapping that keeps labels, order and parents.
+
+    Trees may be nested to any depth.
+    """
+    stack, found = [_steps(a, b)], None
+    while stack:
+        try:
+            inner = stack[-1].send(found)
+        except StopIteration as finished:
+            stack.pop()
+            found = finished.value
+        else:
+            stack.append(_steps(*inner))
+            found = None
+    return found

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import functools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +23,47 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pickwise.llm import rans
-from pickwise.llm.pretokens import TextEncoder, read_tokenizer, small_batches
+from pickwise.llm.byte_pairs import byte_letters
+from pickwise.llm.pretokens import CACHED_WORDS, TextEncoder, read_tokenizer, small_batches
 from pickwise.session import load_table, scratch_dir
 
 SHARD_IDS = 8_000_000
 END_ID = 0
 
 
+class FrequentWords(dict):
+    """Ids of words, worked out at first sight; a full table gives way to a new one that takes over what is met again."""
+
+    def __init__(self, encode: Callable[[str], bytes], most: int = CACHED_WORDS // 2):
+        self.encode, self.most = encode, most
+        self.before: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word)
+        if ids is None:
+            ids = self.encode(word)
+        if len(self) >= self.most:
+            self.before = dict(self)
+            self.clear()
+        if len(word) < 100:
+            self[word] = ids
+        return ids
+
+
 @functools.lru_cache(2)
 def _encoder(tokenizer_json: str) -> TextEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    return TextEncoder(tokenizer_json, lambda word: tokenizer.encode(word, add_special_tokens=False).ids)
+    # Words are cut already, so that the model alone is asked, in its letters for bytes.
+    model = tokenizer.model
+    letters = {b: c for c, b in byte_letters().items()}
+    coded = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
+
+    def encode(word: str) -> bytes:
+        return b"".join([coded[t.id] for t in model.tokenize(word.encode("utf-8", "surrogatepass").decode("latin-1").translate(letters))])
+
+    encoder = TextEncoder(tokenizer_json, list)
+    encoder.words = FrequentWords(encode)
+    return encoder
 
 
 def tokenise(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = END_ID) -> DataFrame:
