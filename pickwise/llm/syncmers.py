@@ -39,8 +39,8 @@ def as_bytes(text: Column) -> Column:
 
 
 def _entry(data: Column, at: Column, length: int) -> Column:
-    """Hash (upper 33 bits) and position (lower 31 bits) of a substring as one number."""
-    return F.xxhash64(F.substring(data, at + 1, F.lit(length))).bitwiseAND(F.lit(~POSITION)).bitwiseOR(at)
+    """Hash (upper 33 bits) and place from 1 (lower 31 bits) of a substring as one number."""
+    return F.xxhash64(F.substring(data, at, F.lit(length))).bitwiseAND(F.lit(~POSITION)).bitwiseOR(at)
 
 
 def _position(entry: Column) -> Column:
@@ -83,13 +83,13 @@ def closed_syncmers(data: Column, k: int = K, s: int = S) -> Column:
 
     def within(piece: Column, start: Column) -> Column:
         size = F.octet_length(piece)
-        inner = F.transform(F.sequence(F.lit(0), size - s), lambda at: _entry(piece, at, s))
+        inner = F.transform(F.sequence(F.lit(1), size - s + 1), lambda at: _entry(piece, at, s))
 
         def closed(least: Column) -> Column:
             # The least one stands 0 to places - 1 bytes on; only these two leave no remainder.
-            return F.filter(F.sequence(F.lit(0), size - k), lambda at: (_position(F.get(least, at)) - at) % (places - 1) == 0)
+            return F.filter(F.sequence(F.lit(1), size - k + 1), lambda at: (_position(F.element_at(least, at)) - at) % (places - 1) == 0)
 
-        return F.transform(let(least_ahead(inner, places), closed), lambda at: _entry(piece, at, k) + start)
+        return F.transform(let(least_ahead(inner, places), closed), lambda at: _entry(piece, at, k) + (start - 1))
 
     return let(data, of_bytes)
 
@@ -120,8 +120,8 @@ def anchors(text: Column, k: int = K, s: int = S, found: Column | None = None) -
     """
 
     def every(data: Column) -> Column:
-        last = F.greatest(F.octet_length(data) - s, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last), lambda at: _entry(data, at, s))
+        last = F.greatest(F.octet_length(data) - s, F.lit(0)) + 1
+        return F.transform(F.sequence(F.lit(1), last), lambda at: _entry(data, at, s) - 1)
 
     n = F.octet_length(F.coalesce(text, F.lit("")))
     return (
@@ -132,8 +132,8 @@ def anchors(text: Column, k: int = K, s: int = S, found: Column | None = None) -
 
 
 def fingerprint(found: Column) -> Column:
-    """Anchors as text: 16 hexadecimal digits each."""
-    return F.array_join(F.transform(found, lambda a: F.lpad(F.hex(a), 16, "0")), "")
+    """Anchors as text: 16 hexadecimal digits each, the first bit set so that none is shorter."""
+    return F.array_join(F.transform(found, lambda a: F.hex(a.bitwiseOR(F.lit(-(1 << 63))))), "")
 
 
 def likeness(a: Column, b: Column, reach: int = REACH) -> Column:
