@@ -3,15 +3,14 @@
 Every string of ``LENGTH`` bytes has an anchor: the piece of ``ANCHOR`` bytes with
 the least hash. Starts that follow each other mostly share it, and the stretch of
 text that they cover goes to the task in charge of that anchor, so equal strings
-always meet. There an anchor of one stretch alone is done with. The remaining
-stretches form a text whose Burrows-Wheeler transform gives the common prefixes of
+always meet. There stretches whose surroundings of the anchor occur in no other
+document are done with. The remaining ones form a text whose Burrows-Wheeler transform gives the common prefixes of
 neighbouring suffixes by increasing length, up to ``LENGTH``: what is not told
 apart by then is repeated.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,7 +56,8 @@ def stretches(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Stretches of texts that follow each other in ``data``: text, place in ``data``, length, place of the anchor, hash."""
     hashes = _anchor_hash(data)
     width = LENGTH - ANCHOR + 1
-    bits = np.uint64(max(1, int(len(data)).bit_length()))
+    # Upper half of the hash, then the place: of equal hashes the first one counts, however long the text is.
+    bits = np.uint64(32)
     least = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
     reach = 1
     while reach < width:
@@ -123,30 +123,67 @@ def repeated_classes(data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np
     return order, np.cumsum(border) - 1
 
 
+def earliest_equals(data: np.ndarray, place: np.ndarray, size: np.ndarray, anchor: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For each stretch, the stretch of the smallest document with the same bytes and anchor (itself, if there is none)."""
+    steps = range(0, 2 * LENGTH - ANCHOR, 8)
+    digest = mix(anchor.astype(np.uint64) * np.uint64(131) + size.astype(np.uint64))
+    for k in steps:
+        digest = mix(digest ^ _eight(data, place + np.minimum(k, size - 8)))
+    order = np.lexsort((doc, digest))
+    digest = digest[order]
+    new = np.diff(digest, prepend=~digest[:1]) != 0
+    first = np.empty(len(order), np.int64)
+    first[order] = order[new][np.cumsum(new) - 1]
+    # Equal digests only suggest equal bytes.
+    others = np.flatnonzero(first != np.arange(len(first)))
+    like = first[others]
+    same = (size[others] == size[like]) & (anchor[others] == anchor[like])
+    for k in steps:
+        inside = np.minimum(k, np.minimum(size[others], size[like]) - 8)
+        same &= _eight(data, place[others] + inside) == _eight(data, place[like] + inside)
+    first[others[~same]] = others[~same]
+    return first
+
+
+def may_match(data: np.ndarray, place: np.ndarray, size: np.ndarray, anchor: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether a stretch can share ``LENGTH`` bytes with one of another document.
+
+    Equal strings have their anchor at the same place. So they also agree in half
+    of the other bytes before it, or in half of them behind it.
+    """
+    side = (LENGTH - ANCHOR) // 2
+    width = ANCHOR + side
+    found = np.zeros(len(place), bool)
+    for begin in (anchor - side, anchor):
+        able = np.flatnonzero((begin >= 0) & (begin + width <= size))
+        at = place[able] + begin[able]
+        context = np.zeros(len(able), np.uint64)
+        for k in (*range(0, width - 8, 8), width - 8):
+            context = mix(context ^ _eight(data, at + k))
+        order = np.lexsort((doc[able], context))
+        context, docs = context[order], doc[able][order]
+        starts = np.flatnonzero(np.diff(context, prepend=~context[:1]) != 0)
+        ends = np.append(starts[1:], len(context))
+        several = docs[starts] != docs[ends - 1] if len(starts) else np.zeros(0, bool)
+        found[able[order[np.repeat(several, ends - starts if len(starts) else 0)]]] = True
+    return found
+
+
 def repeats(data: np.ndarray, size: np.ndarray, anchor: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
     """Repeated parts of stretches: number of the stretch, first byte in it and length.
 
     ``doc`` is the document of each stretch; a part repeats if a smaller one has it.
     """
     place = np.cumsum(size) - size
-    key = _anchor_hash(data, place + anchor)
-    # The digest of a whole stretch with the place of its anchor.
-    digest = mix(key + anchor.astype(np.uint64) * np.uint64(131) + size.astype(np.uint64))
-    for k in range(0, 2 * LENGTH - ANCHOR, 8):
-        inside = np.minimum(k, size - 8)
-        digest = mix(digest ^ _eight(data, place + inside))
-    order = np.lexsort((doc, digest, key))
-    key, digest = key[order], digest[order]
-    new_key = np.append(True, key[1:] != key[:-1])
-    new = new_key | np.append(True, digest[1:] != digest[:-1])
-    group = np.cumsum(new) - 1
-    whole = order[doc[order] > doc[order[new]][group]]
+    repeated = doc > doc[earliest_equals(data, place, size, anchor, doc)]
+    whole = np.flatnonzero(repeated)
     found = [(whole, np.zeros(len(whole), np.int64), size[whole])]
-    # One stretch of each kind is left; kinds that are alone with their anchor have no match.
-    kinds = order[new]
-    anchors = np.cumsum(new_key[new]) - 1
-    several = np.bincount(anchors, minlength=1)[anchors] > 1 if len(kinds) else np.zeros(0, bool)
-    kinds, anchors = kinds[several], anchors[several]
+    # The others may still share a part with a stretch of other bytes.
+    kinds = np.flatnonzero(~repeated)
+    kinds = kinds[may_match(data, place[kinds], size[kinds], anchor[kinds], doc[kinds])]
+    anchors = _anchor_hash(data, place[kinds] + anchor[kinds])
+    order = np.argsort(anchors, kind="stable")
+    kinds, anchors = kinds[order], anchors[order]
     ends = np.cumsum(size[kinds])
     begin = 0
     while begin < len(kinds):
@@ -178,6 +215,16 @@ def repeats(data: np.ndarray, size: np.ndarray, anchor: np.ndarray, doc: np.ndar
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def spans_by_text(ids: np.ndarray, keys: np.ndarray, begin: np.ndarray, length: np.ndarray) -> pa.RecordBatch:
+    """Spans packed into one row per text: ``doc_id, text_key, spans``."""
+    order = np.lexsort((keys, ids))
+    ids, keys = ids[order], keys[order]
+    spans = np.stack([begin[order], length[order]], 1).astype("<i8")
+    new = np.flatnonzero((np.diff(ids, prepend=0) != 0) | (np.diff(keys, prepend=0) != 0) | (np.arange(len(ids)) == 0))
+    pieces = [spans[a:b].tobytes() for a, b in zip(new, np.append(new[1:], len(ids)))]
+    return pa.RecordBatch.from_arrays([pa.array(ids[new]), pa.array(keys[new]), pa.array(pieces, pa.binary())], ["doc_id", "text_key", "spans"])
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, text_key, spans`` for the rows of ``docs`` (the same without ``spans``, and ``text``) with repeated strings.
 
@@ -196,43 +243,47 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                 continue
             data = np.frombuffer(b"".join(texts) + bytes(64), np.uint8)
             text, place, size, anchor, key = all_stretches(data, sizes)
-            task = ((key >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int32)
-            order = np.argsort(task, kind="stable")
-            borders = np.flatnonzero(np.diff(task[order], prepend=-1, append=-1))
             ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            first = np.cumsum(sizes) - sizes
+            head = np.stack([ids[text], keys[text], place - (np.cumsum(sizes) - sizes)[text], size, anchor]).astype("<i8")
+            # Only the lower half of the hash is spread evenly, as anchors have the least hash around.
+            task = ((key & np.uint64(0xFFFFFFFF)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
+            # A passage that very many documents share leaves each batch once. Its other copies are known to be repeated.
+            known = ids[text] > ids[text][earliest_equals(data, place, size, anchor, ids[text])]
             rows = []
+            if known.any():
+                rows.append((int(task[np.argmax(~known)]), int(known.sum()), pack(head[:, known].tobytes()), None))
+            order = np.flatnonzero(~known)
+            order = order[np.argsort(task[order], kind="stable")]
+            borders = np.flatnonzero(np.diff(task[order], prepend=-1, append=-1))
             for a, b in zip(borders, borders[1:]):
                 own = order[a:b]
-                head = np.stack([ids[text[own]], keys[text[own]], place[own] - first[text[own]], size[own], anchor[own]])
-                rows.append((int(task[own[0]]), b - a, pack(head.astype("<i8").tobytes()), pack(data[_ranges(place[own], size[own])].tobytes())))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["task", "n", "head", "bytes"])
+                rows.append((int(task[own[0]]), b - a, pack(head[:, own].tobytes()), pack(data[_ranges(place[own], size[own])].tobytes())))
+            columns = zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["task", "n", "head", "bytes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        held: dict[int, list[tuple[np.ndarray, bytes]]] = {}
+        current, held = None, []
         for batch in batches:
-            for task, n, head, data in zip(*(c.to_pylist() for c in batch.columns)):
-                if task not in held:
+            for task, n, packed, data in zip(*(c.to_pylist() for c in batch.columns)):
+                head = np.frombuffer(unpack(packed), "<i8").reshape(5, n)
+                if data is None:
+                    yield spans_by_text(*head[:4])
+                    continue
+                if task != current and held:
                     # Rows are sorted by task: the one before is complete.
-                    yield from finish(held)
-                held.setdefault(task, []).append((np.frombuffer(unpack(head), "<i8").reshape(5, n), unpack(data)))
-        yield from finish(held)
-
-    def finish(held: dict) -> Iterator[pa.RecordBatch]:
-        for parts in held.values():
-            ids, keys, place, size, anchor = np.concatenate([h for h, _ in parts], 1)
-            data = np.frombuffer(b"".join(d for _, d in parts) + bytes(64), np.uint8)
-            which, begin, length = repeats(data, size, anchor, ids)
-            order = np.lexsort((keys[which], ids[which]))
-            which = which[order]
-            spans = np.stack([place[which] + begin[order], length[order]], 1).astype("<i8")
-            new = np.flatnonzero((np.diff(ids[which], prepend=0) != 0) | (np.diff(keys[which], prepend=0) != 0) | (np.arange(len(which)) == 0))
-            pieces = [spans[a:b].tobytes() for a, b in zip(new, np.append(new[1:], len(which)))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[which][new]), pa.array(keys[which][new]), pa.array(pieces, pa.binary())], ["doc_id", "text_key", "spans"]
-            )
-        held.clear()
+                    yield finish(held)
+                    held = []
+                current = task
+                held.append((head, unpack(data)))
+        if held:
+            yield finish(held)
+
+    def finish(parts: list[tuple[np.ndarray, bytes]]) -> pa.RecordBatch:
+        ids, keys, place, size, anchor = np.concatenate([h for h, _ in parts], 1)
+        data = np.frombuffer(b"".join(d for _, d in parts) + bytes(64), np.uint8)
+        which, begin, length = repeats(data, size, anchor, ids)
+        return spans_by_text(ids[which], keys[which], place[which] + begin, length)
 
     usable = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text_key", "text")
     sent = usable.mapInArrow(send, "task long, n long, head binary, bytes binary")
