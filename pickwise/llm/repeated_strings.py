@@ -2,9 +2,10 @@
 
 Every string of ``LENGTH`` bytes has an anchor: the piece of ``ANCHOR`` bytes with
 the least hash. Starts that follow each other mostly share it, and the stretch of
-text that they cover goes to the task in charge of that anchor, so equal strings
-always meet. There stretches whose surroundings of the anchor occur in no other
-document are done with. The remaining ones form a text whose Burrows-Wheeler transform gives the common prefixes of
+text that they cover is compared with the others of that anchor, so equal strings
+always meet. First only hashes of the bytes around each anchor are exchanged:
+stretches whose surroundings occur in no other document never leave their task.
+The remaining ones go to the task in charge of their anchor and form a text whose Burrows-Wheeler transform gives the common prefixes of
 neighbouring suffixes by increasing length, up to ``LENGTH``: what is not told
 apart by then is repeated.
 """
@@ -29,6 +30,7 @@ TASK_BYTES = 16_000_000
 SORTED_BYTES = 1_000_000
 # Texts whose hashes are worked out together, so that they stay in the processor's cache.
 HASHED_BYTES = 400_000
+MESSAGE = "task long, n long, head binary, bytes binary"
 
 
 def _eight(data: np.ndarray, at: np.ndarray | int, n: int | None = None) -> np.ndarray:
@@ -145,28 +147,36 @@ def earliest_equals(data: np.ndarray, place: np.ndarray, size: np.ndarray, ancho
     return first
 
 
-def may_match(data: np.ndarray, place: np.ndarray, size: np.ndarray, anchor: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Whether a stretch can share ``LENGTH`` bytes with one of another document.
+def surroundings(data: np.ndarray, place: np.ndarray, size: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the bytes before and behind each anchor, with the anchor: number of the stretch, hash.
 
     Equal strings have their anchor at the same place. So they also agree in half
     of the other bytes before it, or in half of them behind it.
     """
     side = (LENGTH - ANCHOR) // 2
     width = ANCHOR + side
-    found = np.zeros(len(place), bool)
+    numbers, hashes = [], []
     for begin in (anchor - side, anchor):
         able = np.flatnonzero((begin >= 0) & (begin + width <= size))
         at = place[able] + begin[able]
-        context = np.zeros(len(able), np.uint64)
+        value = np.zeros(len(able), np.uint64)
         for k in (*range(0, width - 8, 8), width - 8):
-            context = mix(context ^ _eight(data, at + k))
-        order = np.lexsort((doc[able], context))
-        context, docs = context[order], doc[able][order]
-        starts = np.flatnonzero(np.diff(context, prepend=~context[:1]) != 0)
-        ends = np.append(starts[1:], len(context))
-        several = docs[starts] != docs[ends - 1] if len(starts) else np.zeros(0, bool)
-        found[able[order[np.repeat(several, ends - starts if len(starts) else 0)]]] = True
-    return found
+            value = mix(value ^ _eight(data, at + k))
+        numbers.append(able)
+        hashes.append(value)
+    return np.concatenate(numbers), np.concatenate(hashes)
+
+
+def in_several(values: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether another document has the same value, and whether an entry is the first of its value."""
+    several, first = np.zeros(len(values), bool), np.zeros(len(values), bool)
+    if len(values):
+        order = np.lexsort((doc, values))
+        starts = np.flatnonzero(np.append(True, np.diff(values[order]) != 0))
+        ends = np.append(starts[1:], len(values))
+        first[order[starts]] = True
+        several[order] = np.repeat(doc[order[starts]] != doc[order[ends - 1]], ends - starts)
+    return several, first
 
 
 def repeats(data: np.ndarray, size: np.ndarray, anchor: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -180,7 +190,8 @@ def repeats(data: np.ndarray, size: np.ndarray, anchor: np.ndarray, doc: np.ndar
     found = [(whole, np.zeros(len(whole), np.int64), size[whole])]
     # The others may still share a part with a stretch of other bytes.
     kinds = np.flatnonzero(~repeated)
-    kinds = kinds[may_match(data, place[kinds], size[kinds], anchor[kinds], doc[kinds])]
+    number, around = surroundings(data, place[kinds], size[kinds], anchor[kinds])
+    kinds = kinds[np.unique(number[in_several(around, doc[kinds][number])[0]])]
     anchors = _anchor_hash(data, place[kinds] + anchor[kinds])
     order = np.argsort(anchors, kind="stable")
     kinds, anchors = kinds[order], anchors[order]
@@ -225,6 +236,97 @@ def spans_by_text(ids: np.ndarray, keys: np.ndarray, begin: np.ndarray, length:
     return pa.RecordBatch.from_arrays([pa.array(ids[new]), pa.array(keys[new]), pa.array(pieces, pa.binary())], ["doc_id", "text_key", "spans"])
 
 
+def joined_texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of a batch behind each other, with spare bytes at the end, and their sizes."""
+    texts = [t.encode() for t in batch.column("text").to_pylist()]
+    return np.frombuffer(b"".join(texts) + bytes(64), np.uint8), np.array([len(t) for t in texts], np.int64)
+
+
+def find_candidates(docs: DataFrame, tasks: int) -> DataFrame:
+    """``doc_id, marks``: first bytes (64 bits each) of the stretches that may share a string with another document.
+
+    Only hashes move here, no text. Those that many documents share leave each batch once.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in small_batches(batches, 1, 4 << 20):
+            data, sizes = joined_texts(batch)
+            if sizes.max(initial=0) < LENGTH:
+                continue
+            text, place, size, anchor, _ = all_stretches(data, sizes)
+            number, around = surroundings(data, place, size, anchor)
+            order = np.argsort(number, kind="stable")
+            number, around = number[order], around[order]
+            ids = batch.column(0).to_numpy()[text[number]]
+            begin = (place - (np.cumsum(sizes) - sizes)[text])[number]
+            several, first = in_several(around, ids)
+            task = ((around >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
+
+            def row(own: np.ndarray, hashes: bytes | None) -> tuple:
+                # Differences, and bytes of one worth side by side, pack well.
+                head = np.stack([np.diff(ids[own], prepend=0), begin[own]]).astype("<i8")
+                return int(task[own[0]]), len(own), pack(head.view(np.uint8).reshape(-1, 8).T.tobytes()), hashes
+
+            rows = [row(np.flatnonzero(several), None)] if several.any() else []
+            order = np.flatnonzero(first | ~several)
+            order = order[np.argsort(task[order], kind="stable")]
+            borders = np.flatnonzero(np.diff(task[order], prepend=-1, append=-1))
+            for a, b in zip(borders, borders[1:]):
+                own = order[a:b]
+                # The task tells the upper bits apart, whatever the number of tasks.
+                rows.append(row(own, around[own].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()))
+            yield messages(rows)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for known, parts in by_task(batches):
+            heads, hashes = [], []
+            for n, packed, low in parts:
+                head = np.frombuffer(unpack(packed), np.uint8).reshape(8, 2 * n).T.copy().view("<i8").reshape(2, n)
+                heads.append(np.stack([np.cumsum(head[0]), head[1]]))
+                if not known:
+                    wide = np.zeros((n, 8), np.uint8)
+                    wide[:, :5] = np.frombuffer(low, np.uint8).reshape(n, 5)
+                    hashes.append(wide.view("<u8")[:, 0])
+            ids, begin = np.concatenate(heads, 1)
+            if not known:
+                several, _ = in_several(np.concatenate(hashes), ids)
+                ids, begin = ids[several], begin[several]
+            order = np.argsort(ids, kind="stable")
+            ids, begin = ids[order], begin[order].astype("<i8")
+            new = np.flatnonzero(np.append(True, np.diff(ids) != 0)[: len(ids)])
+            pieces = [begin[a:b].tobytes() for a, b in zip(new, np.append(new[1:], len(ids)))]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[new]), pa.array(pieces, pa.binary())], ["doc_id", "marks"])
+
+    sent = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(send, MESSAGE)
+    return sent.repartition(tasks, "task").sortWithinPartitions("task").mapInArrow(compare, "doc_id long, marks binary")
+
+
+def messages(rows: list[tuple]) -> pa.RecordBatch:
+    """Rows of the schema ``MESSAGE``."""
+    columns = zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["task", "n", "head", "bytes"])
+
+
+def by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, list[tuple]]]:
+    """Messages of one task together; those without bytes, whose answer is known, one by one (first item true)."""
+    current, held = None, []
+    for batch in batches:
+        for task, n, head, data in zip(*(c.to_pylist() for c in batch.columns)):
+            if data is None:
+                yield True, [(n, head, None)]
+                continue
+            if task != current and held:
+                # Rows are sorted by task: the one before is complete.
+                yield False, held
+                held = []
+            current = task
+            held.append((n, head, data))
+    if held:
+        yield False, held
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, text_key, spans`` for the rows of ``docs`` (the same without ``spans``, and ``text``) with repeated strings.
 
@@ -237,58 +339,52 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
         for batch in small_batches(batches, 2, 4 << 20):
-            texts = [t.encode() for t in batch.column(2).to_pylist()]
-            sizes = np.array([len(t) for t in texts], np.int64)
+            batch = batch.filter(batch.column("marks").is_valid())
+            data, sizes = joined_texts(batch)
             if sizes.max(initial=0) < LENGTH:
                 continue
-            data = np.frombuffer(b"".join(texts) + bytes(64), np.uint8)
-            text, place, size, anchor, key = all_stretches(data, sizes)
+            stretch = all_stretches(data, sizes)
+            starts = np.cumsum(sizes) - sizes
+            marked = np.zeros(len(data), bool)
+            for start, size, marks in zip(starts, sizes, batch.column("marks").to_pylist()):
+                places = np.frombuffer(b"".join(marks), "<i8")
+                # Rows may repeat a number with a shorter text.
+                marked[start + places[places < size]] = True
+            text, place, size, anchor, key = (x[marked[stretch[1]]] for x in stretch)
+            if not len(text):
+                continue
             ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            head = np.stack([ids[text], keys[text], place - (np.cumsum(sizes) - sizes)[text], size, anchor]).astype("<i8")
+            head = np.stack([ids[text], keys[text], place - starts[text], size, anchor]).astype("<i8")
             # Only the lower half of the hash is spread evenly, as anchors have the least hash around.
             task = ((key & np.uint64(0xFFFFFFFF)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
             # A passage that very many documents share leaves each batch once. Its other copies are known to be repeated.
             known = ids[text] > ids[text][earliest_equals(data, place, size, anchor, ids[text])]
             rows = []
             if known.any():
-                rows.append((int(task[np.argmax(~known)]), int(known.sum()), pack(head[:, known].tobytes()), None))
+                rows.append((int(task[0]), int(known.sum()), pack(head[:, known].tobytes()), None))
             order = np.flatnonzero(~known)
             order = order[np.argsort(task[order], kind="stable")]
             borders = np.flatnonzero(np.diff(task[order], prepend=-1, append=-1))
             for a, b in zip(borders, borders[1:]):
                 own = order[a:b]
                 rows.append((int(task[own[0]]), b - a, pack(head[:, own].tobytes()), pack(data[_ranges(place[own], size[own])].tobytes())))
-            columns = zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], ["task", "n", "head", "bytes"])
+            yield messages(rows)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        current, held = None, []
-        for batch in batches:
-            for task, n, packed, data in zip(*(c.to_pylist() for c in batch.columns)):
-                head = np.frombuffer(unpack(packed), "<i8").reshape(5, n)
-                if data is None:
-                    yield spans_by_text(*head[:4])
-                    continue
-                if task != current and held:
-                    # Rows are sorted by task: the one before is complete.
-                    yield finish(held)
-                    held = []
-                current = task
-                held.append((head, unpack(data)))
-        if held:
-            yield finish(held)
-
-    def finish(parts: list[tuple[np.ndarray, bytes]]) -> pa.RecordBatch:
-        ids, keys, place, size, anchor = np.concatenate([h for h, _ in parts], 1)
-        data = np.frombuffer(b"".join(d for _, d in parts) + bytes(64), np.uint8)
-        which, begin, length = repeats(data, size, anchor, ids)
-        return spans_by_text(ids[which], keys[which], place[which] + begin, length)
-
-    usable = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text_key", "text")
-    sent = usable.mapInArrow(send, "task long, n long, head binary, bytes binary")
-    sent = sent.repartition(tasks, "task").sortWithinPartitions("task")
-    return sent.mapInArrow(compare, "doc_id long, text_key long, spans binary")
+        for known, parts in by_task(batches):
+            ids, keys, place, size, anchor = np.concatenate([np.frombuffer(unpack(h), "<i8").reshape(5, n) for n, h, _ in parts], 1)
+            if known:
+                yield spans_by_text(ids, keys, place, size)
+                continue
+            data = np.frombuffer(b"".join(unpack(d) for _, _, d in parts) + bytes(64), np.uint8)
+            which, begin, length = repeats(data, size, anchor, ids)
+            yield spans_by_text(ids[which], keys[which], place[which] + begin, length)
+
+    marks = find_candidates(docs, tasks).groupBy("doc_id").agg(F.collect_list("marks").alias("marks"))
+    # An outer join, as in remove_repeats: so both read the same shuffled texts.
+    sent = docs.join(marks, "doc_id", "left").select("doc_id", "text_key", "text", "marks").mapInArrow(send, MESSAGE)
+    return sent.repartition(tasks, "task").sortWithinPartitions("task").mapInArrow(compare, "doc_id long, text_key long, spans binary")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -301,7 +397,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = keyed.withColumn("text_key", F.xxhash64("text"))
-    spans = find_repeats(keyed).groupBy("doc_id", "text_key").agg(F.collect_list("spans").alias("spans"))
+    spans = find_repeats(keyed).groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "spans")).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -315,7 +411,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             columns = [pa.array(c) for c in zip(*rows)] if rows else [pa.array([], t) for t in (*[pa.int64()] * 3, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = keyed.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "spans")
+    own = F.transform(F.filter("found", lambda x: x["text_key"] == F.col("text_key")), lambda x: x["spans"])
+    joined = keyed.join(spans, "doc_id", "left").select("doc_id", "text", own.alias("spans"))
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
