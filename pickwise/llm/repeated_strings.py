@@ -274,8 +274,8 @@ def find_candidates(docs: DataFrame, tasks: int) -> DataFrame:
             borders = np.flatnonzero(np.diff(task[order], prepend=-1, append=-1))
             for a, b in zip(borders, borders[1:]):
                 own = order[a:b]
-                # The task tells the upper bits apart, whatever the number of tasks.
-                rows.append(row(own, around[own].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()))
+                # The task tells the upper bits apart, so 32 more will do at any size; equal ones by chance only cost a look.
+                rows.append(row(own, around[own].astype("<u4").tobytes()))
             yield messages(rows)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,18 +286,19 @@ def find_candidates(docs: DataFrame, tasks: int) -> DataFrame:
                 head = np.frombuffer(unpack(packed), np.uint8).reshape(8, 2 * n).T.copy().view("<i8").reshape(2, n)
                 heads.append(np.stack([np.cumsum(head[0]), head[1]]))
                 if not known:
-                    wide = np.zeros((n, 8), np.uint8)
-                    wide[:, :5] = np.frombuffer(low, np.uint8).reshape(n, 5)
-                    hashes.append(wide.view("<u8")[:, 0])
+                    hashes.append(np.frombuffer(low, "<u4"))
             ids, begin = np.concatenate(heads, 1)
-            if not known:
+            if known:
+                # Entries of a batch are in the order of its texts.
+                new = np.flatnonzero(np.append(True, np.diff(ids) != 0))
+            else:
+                # One row for each: how many there are does not depend on the number of tasks.
                 several, _ = in_several(np.concatenate(hashes), ids)
                 ids, begin = ids[several], begin[several]
-            order = np.argsort(ids, kind="stable")
-            ids, begin = ids[order], begin[order].astype("<i8")
-            new = np.flatnonzero(np.append(True, np.diff(ids) != 0)[: len(ids)])
-            pieces = [begin[a:b].tobytes() for a, b in zip(new, np.append(new[1:], len(ids)))]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[new]), pa.array(pieces, pa.binary())], ["doc_id", "marks"])
+                new = np.arange(len(ids))
+            borders = np.append(new, len(ids)).astype("<i4") * 8
+            marks = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(borders), pa.py_buffer(begin.astype("<i8"))])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[new]), marks], ["doc_id", "marks"])
 
     sent = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(send, MESSAGE)
     return sent.repartition(tasks, "task").sortWithinPartitions("task").mapInArrow(compare, "doc_id long, marks binary")
