@@ -394,7 +394,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept``, ``kept`` as binary, as a
     cut may fall inside a character. A null text counts as empty. Rows without
     ``doc_id`` neither lose nor take away anything. Rows that repeat a ``doc_id``
-    leave each other alone. Other columns are ignored.
+    leave each other alone. Other columns are ignored. A text is treated whole,
+    however long it is; a task needs memory for several times its longest text.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = keyed.withColumn("text_key", F.xxhash64("text"))
