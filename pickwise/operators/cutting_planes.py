@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from pickwise.operators.linear import LOSS, ROWS_INSIDE, ModelSet, scatter, slot_sum
+from pickwise.operators.linear import ModelSet
 
 PARTS = 8
 # Steps after which a plane that does not touch the minimum is forgotten.
@@ -109,9 +109,10 @@ def fit_linear_svm(models: ModelSet, reg: float = 0.01, gap: float = 1e-3) -> di
             for p in range(PARTS):
                 at = (models.mid[key], p)
                 if at in sums:
-                    slope[p] = scatter(models.dim[key], *sums[at]) / parts.n[at]
-                    height[p] = slot_sum(*sums[at], ROWS_INSIDE) / parts.n[at]
-                    loss += slot_sum(*sums[at], LOSS) / models.n[key]
+                    gradient, inside, part_loss = sums[at]
+                    slope[p, : len(gradient)] = gradient / parts.n[at]
+                    height[p] = inside / parts.n[at]
+                    loss += part_loss / models.n[key]
             model.add(slope, height, loss)
             if model.objective - model.bound > gap * model.objective:
                 model.solve(gap)
