@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from pickwise.operators import stats
 from pickwise.operators.instances import INSTANCE_COLUMNS, labelled_rows, latest_versions
-from pickwise.session import load_table, output_dir, scratch_dir
+from pickwise.session import load_table, output_dir
 
 BUCKETS = 64
 
@@ -37,20 +37,6 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _replace_buckets(df: DataFrame, path: str, purpose: str) -> None:
-    """Write ``df`` to a scratch folder, then overwrite its buckets in ``path``."""
-    spark = df.sparkSession
-    tmp = scratch_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(tmp)
-    (
-        spark.read.parquet(tmp)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
 def merge_instances(batch: DataFrame, table_path: str) -> list[int]:
     """Append the versions of a batch that the log does not hold yet.
 
@@ -61,12 +47,16 @@ def merge_instances(batch: DataFrame, table_path: str) -> list[int]:
     touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
     if not touched:
         return []
-    new = incoming.dropDuplicates(["row_id", "loaded_at"])
+    rows = incoming.withColumn("_known", F.lit(False))
     stored = _read_or_none(spark, table_path)
     if stored is not None:
-        known = stored.where(F.col("bucket").isin(touched)).select("row_id", "loaded_at").alias("known")
-        same = F.col("new.row_id").eqNullSafe(F.col("known.row_id")) & F.col("new.loaded_at").eqNullSafe(F.col("known.loaded_at"))
-        new = new.alias("new").join(known, same, "left_anti")
+        known = stored.where(F.col("bucket").isin(touched)).select("bucket", "row_id", "loaded_at", F.lit(True).alias("_known"))
+        rows = rows.unionByName(known, allowMissingColumns=True)
+    # Dealt by bucket, rows move once, and each bucket gets one file a batch.
+    version = ["bucket", "row_id", "loaded_at"]
+    rest = [c for c in INSTANCE_COLUMNS if c not in version]
+    new = rows.repartition("bucket").groupBy(*version).agg(F.bool_or("_known").alias("_known"), F.first(F.struct(*rest)).alias("_rest"))
+    new = new.where(~F.col("_known")).select(*version, "_rest.*").select(*INSTANCE_COLUMNS, "bucket")
     new.write.mode("append").partitionBy("bucket").parquet(table_path)
     return touched
 
@@ -83,8 +73,9 @@ def bucket_statistics(table: DataFrame, buckets: list[int]) -> DataFrame:
     Rows with ``feature_id`` null carry the class size only. Every bucket has a row
     without any values, so that a bucket left without labelled rows is replaced too.
     """
-    current = latest_versions(table.where(F.col("bucket").isin(buckets)))
-    rows = labelled_rows(current).withColumn("bucket", bucket_of())
+    # Dealt by bucket once, which serves the choice of versions and all sums.
+    dealt = table.where(F.col("bucket").isin(buckets)).repartition("bucket")
+    rows = labelled_rows(latest_versions(dealt, keys=("bucket", "row_id")))
     sizes = rows.groupBy("bucket", "dataset_id", "label").agg(F.count(F.lit(1)).alias("n_class"))
     sums = stats.class_feature_sums(rows, ("bucket", "dataset_id"))
     empty = table.sparkSession.createDataFrame([(b,) for b in buckets], "bucket int")
@@ -97,7 +88,13 @@ def merge_batch(batch: DataFrame, table_path: str, stats_path: str) -> None:
     touched = merge_instances(batch, table_path)
     if touched:
         table = spark.read.parquet(table_path)
-        _replace_buckets(bucket_statistics(table, touched), stats_path, "stats-merge")
+        (
+            bucket_statistics(table, touched)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(stats_path)
+        )
 
 
 def totals(spark: SparkSession, stats_path: str) -> DataFrame:

@@ -85,3 +85,10 @@ def test_corrections_and_single_classes(spark):
     assert sorted(tuple(r) for r in jobs.class_counts(spark, sums).collect()) == [(1, "y", 1), (2, "only", 1)]
     assert {r["row_id"]: r["n_versions"] for r in incremental.current_table(spark, table).collect()} == {"a": 2, "b": 1, "c": 1}
     assert spark.read.parquet(table).count() == 4
+
+
+def test_a_batch_adds_one_file_per_bucket(spark, small_tables):
+    table = scratch_dir(spark, "files")
+    batch = instances(spark, small_tables).repartition(8)
+    buckets = incremental.merge_instances(batch, table)
+    assert len(spark.read.parquet(table).inputFiles()) == len(buckets)
