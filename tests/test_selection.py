@@ -168,3 +168,12 @@ def test_fewer_scans_than_picks(spark, small_tables):
     rows.unpersist()
     assert max(p[1] for p in picks) == 10
     assert len(scans) < 10
+
+
+def test_redundant_features_scan_cached_rows(spark, small_tables, monkeypatch):
+    from pickwise.plans import selection as plans
+
+    run, cached = plans.sel.run_selection, []
+    monkeypatch.setattr(plans.sel, "run_selection", lambda rows, *a, **k: cached.append(rows.is_cached) or run(rows, *a, **k))
+    plans.redundant_features(spark, small_tables).collect()
+    assert cached == [True]
