@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickwise.llm.pretokens import TextEncoder, read_tokenizer, small_batches
+from pickwise.llm.pretokens import FrequentWords, TextEncoder, read_tokenizer, small_batches
 from pickwise.session import load_table
 
 NEVER = 1 << 60
@@ -113,7 +113,8 @@ class BytePairs:
 @functools.lru_cache(2)
 def _loaded(tokenizer_json: str) -> tuple[TextEncoder, BytePairs]:
     pairs = BytePairs(tokenizer_json)
-    return TextEncoder(tokenizer_json, pairs.encode_word), pairs
+    pieces = FrequentWords(lambda word: np.array(pairs.encode_word(word), "<u4").tobytes())
+    return TextEncoder(tokenizer_json, pieces), pairs
 
 
 def encode(docs: DataFrame, tokenizer_path: str | None = None, decode: bool = False) -> DataFrame:
@@ -129,7 +130,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, decode: bool = Fa
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pairs = _loaded(tokenizer_json)
         for batch in small_batches(batches):
-            ids = [encoder(text or "") for text in batch.column(1).to_pylist()]
+            ids = encoder.encode_all(batch.column(1).to_pylist())
             columns = {"doc_id": batch.column(0), "ids": pa.array(ids, pa.binary())}
             if decode:
                 columns["decoded"] = pa.array(map(pairs.decode, ids), pa.string())

@@ -1,24 +1,26 @@
 """Split text as byte-level BPE vocabularies expect it, and encode word by word.
 
-Words repeat, so each Python worker keeps the ids of those it has met.
+Words repeat, so each Python worker keeps the ids of those it has met, with the
+punctuation around them.
 """
 
 from __future__ import annotations
 
 import functools
+import gc
 import json
 import os
 import re
 import sys
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Words a worker remembers before it starts afresh: about 120 MB.
-CACHED_WORDS = 600_000
+# Pieces of text in one of the two tables of a worker, which take about 150 MB together.
+CACHED_PIECES = 450_000
 SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
 
@@ -58,40 +60,72 @@ def _unicode_words() -> re.Pattern:
     return _pattern(_category("L"), _category("N"), SPACES)
 
 
+@functools.cache
+def _space_after_space() -> re.Pattern:
+    return re.compile(f"[{SPACES}] ")
+
+
 def split_words(text: str) -> list[str]:
     return (_ascii_words() if text.isascii() else _unicode_words()).findall(text)
 
 
-class WordIds(dict):
-    """Ids of words as little-endian unsigned 32-bit integers, worked out at first sight."""
+def split_pieces(text: str) -> list[str]:
+    """Pieces of one or more whole words, found much faster than the words themselves.
+
+    A space that follows anything but white space always begins a word.
+    """
+    if "\0" in text or "  " in text or _space_after_space().search(text):
+        return split_words(text)
+    return text.replace(" ", "\0 ").split("\0")
 
-    def __init__(self, encode: Callable[[str], list[int]]):
-        self.encode = encode
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
+class FrequentWords(dict):
+    """Ids of pieces as little-endian unsigned 32-bit integers, worked out at first sight.
+
+    A full table gives way to a new one that takes over what is met again.
+    """
+
+    def __init__(self, encode_word: Callable[[str], bytes], most: int = CACHED_PIECES):
+        self.encode_word, self.most = encode_word, most
+        self.before: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.before.get(piece)
+        if ids is None:
+            words = [piece] if piece.removeprefix(" ").isalpha() else split_words(piece)
+            ids = b"".join(map(self.__getitem__ if len(words) > 1 else self.encode_word, words))
+        if len(self) >= self.most:
+            self.before = dict(self)
             self.clear()
-        ids = np.array(self.encode(word), "<u4").tobytes()
-        if len(word) < 100:
-            self[word] = ids
+        if len(piece) < 100:
+            self[piece] = ids
         return ids
 
 
 class TextEncoder:
     """Ids of whole texts. Strings of special tokens in a text become those tokens."""
 
-    def __init__(self, tokenizer_json: str, encode_word: Callable[[str], list[int]]):
+    def __init__(self, tokenizer_json: str, pieces: FrequentWords):
         special = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
         self.special = {k: np.array([v], "<u4").tobytes() for k, v in special.items()}
         longest_first = sorted(special, key=len, reverse=True)
         self.cut = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if special else None
-        self.words = WordIds(encode_word)
+        self.pieces = pieces
+
+    def encode_all(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Ids of many texts; a null text is an empty one."""
+        # The tables grow large and hold no cycles, yet a search for cycles would go through them again and again.
+        gc.disable()
+        try:
+            return [self(text or "") for text in texts]
+        finally:
+            gc.enable()
 
     def __call__(self, text: str) -> bytes:
         parts = self.cut.split(text) if any(s in text for s in self.special) else [text]
-        lookup = self.words.__getitem__
+        lookup = self.pieces.__getitem__
         return b"".join(
-            self.special[part] if i % 2 else b"".join(map(lookup, split_words(part))) for i, part in enumerate(parts)
+            self.special[part] if i % 2 else b"".join(map(lookup, split_pieces(part))) for i, part in enumerate(parts)
         )
 
 

@@ -12,9 +12,10 @@ A token folder holds three Parquet tables:
 
 from __future__ import annotations
 
+import codecs
 import functools
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,46 +25,26 @@ from tokenizers import Tokenizer
 
 from pickwise.llm import rans
 from pickwise.llm.byte_pairs import byte_letters
-from pickwise.llm.pretokens import CACHED_WORDS, TextEncoder, read_tokenizer, small_batches
+from pickwise.llm.pretokens import FrequentWords, TextEncoder, read_tokenizer, small_batches
 from pickwise.session import load_table, scratch_dir
 
 SHARD_IDS = 8_000_000
 END_ID = 0
 
 
-class FrequentWords(dict):
-    """Ids of words, worked out at first sight; a full table gives way to a new one that takes over what is met again."""
-
-    def __init__(self, encode: Callable[[str], bytes], most: int = CACHED_WORDS // 2):
-        self.encode, self.most = encode, most
-        self.before: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.before.get(word)
-        if ids is None:
-            ids = self.encode(word)
-        if len(self) >= self.most:
-            self.before = dict(self)
-            self.clear()
-        if len(word) < 100:
-            self[word] = ids
-        return ids
-
-
 @functools.lru_cache(2)
 def _encoder(tokenizer_json: str) -> TextEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     # Words are cut already, so that the model alone is asked, in its letters for bytes.
     model = tokenizer.model
-    letters = {b: c for c, b in byte_letters().items()}
+    letters = "".join(sorted(byte_letters(), key=byte_letters().get))
     coded = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 
     def encode(word: str) -> bytes:
-        return b"".join([coded[t.id] for t in model.tokenize(word.encode("utf-8", "surrogatepass").decode("latin-1").translate(letters))])
+        spelt, _ = codecs.charmap_decode(word.encode("utf-8", "surrogatepass"), "strict", letters)
+        return b"".join([coded[t.id] for t in model.tokenize(spelt)])
 
-    encoder = TextEncoder(tokenizer_json, list)
-    encoder.words = FrequentWords(encode)
-    return encoder
+    return TextEncoder(tokenizer_json, FrequentWords(encode))
 
 
 def tokenise(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = END_ID) -> DataFrame:
@@ -75,9 +56,9 @@ def tokenise(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = E
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json)
         for batch in small_batches(batches):
-            ids = [encode(text or "") + end for text in batch.column(1).to_pylist()]
+            ids = [x + end for x in encoder.encode_all(batch.column(1).to_pylist())]
             sizes = pa.array([len(x) // 4 for x in ids], pa.int64())
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "n_tokens": sizes, "ids": pa.array(ids, pa.binary())})
 
