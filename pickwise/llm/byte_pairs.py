@@ -22,6 +22,11 @@ from pickwise.llm.pretokens import FrequentWords, TextEncoder, read_tokenizer, s
 from pickwise.session import load_table
 
 NEVER = 1 << 60
+# Pieces of text in one of the two tables of a worker, and pairs of tokens: about 60 MB together.
+CACHED_PIECES = 150_000
+CACHED_PAIRS = 1 << 16
+# Bytes of text that are encoded at a time.
+BATCH_BYTES = 2 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -49,7 +54,7 @@ class BytePairs:
         # Along the inner edge of a token: each piece and the rank of the merge that takes it up.
         self.right_edge = {i: self._edge(i, parts, 1) for i in self.text}
         self.left_edge = {i: self._edge(i, parts, 0) for i in self.text}
-        self.compatible = functools.lru_cache(1 << 18)(self._compatible)
+        self.compatible = functools.lru_cache(CACHED_PAIRS)(self._compatible)
         self.automaton = ahocorasick.Automaton()
         for i, text in self.text.items():
             # A token that its own text doesn't merge into never occurs.
@@ -113,7 +118,7 @@ class BytePairs:
 @functools.lru_cache(2)
 def _loaded(tokenizer_json: str) -> tuple[TextEncoder, BytePairs]:
     pairs = BytePairs(tokenizer_json)
-    pieces = FrequentWords(lambda word: np.array(pairs.encode_word(word), "<u4").tobytes())
+    pieces = FrequentWords(lambda word: np.array(pairs.encode_word(word), "<u4").tobytes(), CACHED_PIECES)
     return TextEncoder(tokenizer_json, pieces), pairs
 
 
@@ -129,12 +134,15 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, decode: bool = Fa
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pairs = _loaded(tokenizer_json)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most=BATCH_BYTES):
             ids = encoder.encode_all(batch.column(1).to_pylist())
             columns = {"doc_id": batch.column(0), "ids": pa.array(ids, pa.binary())}
             if decode:
                 columns["decoded"] = pa.array(map(pairs.decode, ids), pa.string())
             yield pa.RecordBatch.from_pydict(columns)
+        # The worker lives on and may serve quite different work next.
+        encoder.pieces.forget()
+        pairs.compatible.cache_clear()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, ids binary" + ", decoded string" * decode

@@ -101,6 +101,10 @@ class FrequentWords(dict):
             self[piece] = ids
         return ids
 
+    def forget(self) -> None:
+        self.clear()
+        self.before.clear()
+
 
 class TextEncoder:
     """Ids of whole texts. Strings of special tokens in a text become those tokens."""

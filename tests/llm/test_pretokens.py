@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pickwise.llm import pretokens, token_files
+from pickwise.llm import byte_pairs, pretokens, token_files
 
 # Made up for the test: white space in all places, a zero byte, digits that are no decimals.
 ODD = ["a  b, c", " a ", "\n x\t y's", "a\0 b \0c", "x 　 y", "½ ² x٣ 3²", "", " ", "one two, two,\r\n three", "a\x85 b"]
@@ -20,3 +21,18 @@ def test_known_pieces_are_not_split_again(monkeypatch):
     ids = encoder("First words, then more words.")
     monkeypatch.setattr(pretokens, "split_words", None)
     assert encoder("First words, then more words.") == ids
+
+
+def test_workers_keep_no_words_after_a_task(spark):
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), "id").alias("text"))
+    assert byte_pairs.encode(docs).count() == 200
+    byte_pairs.encode(docs).write.format("noop").mode("overwrite").save()
+    tokenizer = pretokens.read_tokenizer()
+
+    def held(batches):
+        for batch in batches:
+            encoder, pairs = byte_pairs._loaded(tokenizer)
+            words = len(encoder.pieces) + len(encoder.pieces.before) + pairs.compatible.cache_info().currsize
+            yield batch.from_pydict({"n": [words]})
+
+    assert {r["n"] for r in spark.range(16).mapInArrow(held, "n long").collect()} == {0}
