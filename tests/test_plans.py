@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pickwise.plans import ingest, statistics
+from pickwise.plans import evaluation, ingest, statistics
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -44,3 +44,9 @@ def test_class_counts_prunes_columns(spark, small_tables):
 def test_dedup_uses_partial_aggregation(spark, small_tables):
     text = plan_text(statistics.class_counts(spark, small_tables))
     assert "partial_max_by" in text or "partial_max" in text
+
+
+def test_latest_versions_are_chosen_once_for_training_and_testing(spark, small_tables):
+    """Each later pass reads the stored rows, not all versions again."""
+    files = evaluation.class_rows(spark, small_tables).inputFiles()
+    assert files and not any("instances.parquet" in f for f in files)
