@@ -56,6 +56,13 @@ def test_sparse_lines_valid_and_invalid(spark):
     assert parsed[12]["reason"] == "bad_token"
 
 
+def test_filtered_lines_are_parsed_once(spark):
+    valid = libsvm.parse_lines(sparse_lines(spark, ["1 2:1", "0 x"]), None).where("reason is null")
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
+    assert [r["label"] for r in valid.collect()] == ["1"]
+
+
 def test_inferred_width(spark):
     rows = libsvm.read_with_inferred_width(sparse_lines(spark, ["1 2:1 900:1", "0 7:2", "0 3:x"]))
     got = {r["line_no"]: r["inferred_width"] for r in rows.collect()}
