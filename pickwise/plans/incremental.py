@@ -73,13 +73,13 @@ def bucket_statistics(table: DataFrame, buckets: list[int]) -> DataFrame:
     Rows with ``feature_id`` null carry the class size only. Every bucket has a row
     without any values, so that a bucket left without labelled rows is replaced too.
     """
-    # Dealt by bucket once, which serves the choice of versions and all sums.
-    dealt = table.where(F.col("bucket").isin(buckets)).repartition("bucket")
-    rows = labelled_rows(latest_versions(dealt, keys=("bucket", "row_id")))
+    rows = labelled_rows(latest_versions(table.where(F.col("bucket").isin(buckets)), keys=("bucket", "row_id")))
     sizes = rows.groupBy("bucket", "dataset_id", "label").agg(F.count(F.lit(1)).alias("n_class"))
     sums = stats.class_feature_sums(rows, ("bucket", "dataset_id"))
     empty = table.sparkSession.createDataFrame([(b,) for b in buckets], "bucket int")
-    return sums.unionByName(sizes, allowMissingColumns=True).unionByName(empty, allowMissingColumns=True)
+    found = sums.unionByName(sizes, allowMissingColumns=True).unionByName(empty, allowMissingColumns=True)
+    # Only sums move, and each bucket gets one file.
+    return found.repartition("bucket")
 
 
 def merge_batch(batch: DataFrame, table_path: str, stats_path: str) -> None:

@@ -25,6 +25,20 @@ def test_upsert_equals_latest_versions(spark, small_tables):
     assert merged == want
 
 
+def test_rows_delivered_once_stay_where_they_are_read(spark):
+    cells = [(1, 2.0)]
+    times = [datetime(2026, 1, 1), datetime(2026, 1, 2), None]
+    rows = [(i, "a", cells, times[0]) for i in range(100)] + [(7, "b", cells, times[1]), (7, "b", cells, times[1]), (200, "c", cells, times[2])]
+    schema = "row_id long, label string, features array<struct<feature_id:int,value:double>>, loaded_at timestamp"
+    read = spark.createDataFrame(rows, schema).repartition(4).withColumn("dataset_id", F.spark_partition_id())
+    found = latest_versions(read, count_versions=True).withColumn("part", F.spark_partition_id()).collect()
+    assert sorted(r["row_id"] for r in found) == [*range(100), 200]
+    assert all(r["part"] == r["dataset_id"] for r in found if r["row_id"] not in (7, 200))
+    other = {r["row_id"]: (r["label"], r["n_versions"]) for r in found if r["row_id"] in (6, 7, 200)}
+    # A version without a time is not the latest one.
+    assert other == {6: ("a", 1), 7: ("b", 2), 200: (None, 0)}
+
+
 def test_merge_in_any_order_and_twice(spark, small_tables):
     inst = instances(spark, small_tables)
     parts = [inst.where(F.pmod(F.xxhash64("row_id", "loaded_at"), F.lit(3)) == k) for k in range(3)]
